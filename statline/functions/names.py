@@ -3,11 +3,12 @@
 A player key folds the ways one name gets delivered: Unicode composed or decomposed forms
 (NFC), outer white space, doubled inner spaces and letter case. ASCII names are folded with
 built-in Spark expressions; only names with non-ASCII characters go through a small Arrow
-batch UDF for the Unicode step, and the rest pass it as NULLs, so almost no data crosses to
-Python.
-"""
+batch UDF for the Unicode step, and every other row reaches it as a NULL, so almost no data
+crosses to Python.
 
-from __future__ import annotations
+The UDFs are built inside factory functions so they are shipped to executors by value and
+need nothing from this package there.
+"""
 
 import re
 import unicodedata
@@ -32,21 +33,42 @@ def strip_to_letters(key: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch) and ch.isalpha())
 
 
-@pandas_udf("string")
-def _fold_unicode(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: None if s is None else fold_name(s))
+def _fold_unicode_udf():
+    @pandas_udf("string")
+    def fold_unicode(names: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
+
+        ws = _re.compile(r"\s+")
+        return names.map(lambda s: None if s is None else ws.sub(" ", _ud.normalize("NFC", s)).strip().lower())
+
+    return fold_unicode
+
+
+def _letters_only_udf():
+    @pandas_udf("string")
+    def letters_only(keys: pd.Series) -> pd.Series:
+        import unicodedata as _ud
+
+        def strip(s):
+            if s is None:
+                return None
+            return "".join(ch for ch in _ud.normalize("NFD", s) if not _ud.combining(ch) and ch.isalpha())
+
+        return keys.map(strip)
+
+    return letters_only
 
 
-@pandas_udf("string")
-def _letters_only(keys: pd.Series) -> pd.Series:
-    return keys.map(lambda s: None if s is None else strip_to_letters(s))
+_FOLD = _fold_unicode_udf()
+_LETTERS = _letters_only_udf()
 
 
 def player_key(name: Column) -> Column:
     """NFC, outer white space removed, inner runs collapsed to one space, lower case."""
     ascii_key = F.lower(F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " "))
     needs_unicode = name.rlike(NON_ASCII)
-    unicode_key = _fold_unicode(F.when(needs_unicode, name))
+    unicode_key = _FOLD(F.when(needs_unicode, name))
     return F.when(name.isNull(), F.lit(None).cast("string")).when(
         needs_unicode, unicode_key
     ).otherwise(ascii_key)
@@ -56,6 +78,4 @@ def letters_key(key: Column) -> Column:
     """Accent-free, letters-only form of a player key (used to link spelling variants)."""
     ascii_letters = F.regexp_replace(key, r"[^A-Za-z]", "")
     needs_unicode = key.rlike(NON_ASCII)
-    return F.when(needs_unicode, _letters_only(F.when(needs_unicode, key))).otherwise(
-        ascii_letters
-    )
+    return F.when(needs_unicode, _LETTERS(F.when(needs_unicode, key))).otherwise(ascii_letters)

@@ -188,12 +188,15 @@ def raw_keep_condition(df: DataFrame, spec: DatasetSpec) -> Column:
     return cond
 
 
-def clean_rows(raw: DataFrame, spec: DatasetSpec, strict_mode: bool = False) -> DataFrame:
+def clean_rows(
+    raw: DataFrame, spec: DatasetSpec, strict_mode: bool = False, keep_raw: Sequence[str] = ()
+) -> DataFrame:
     """Cleaned, typed rows of a raw feed, without ids.
 
     Order: trim headers, drop incomplete rows (NULL anywhere, NaN text in a rate column),
     turn sentinel tokens into NULL, remove excluded names, drop stale columns, then rename
     and cast in one projection. Filters run before any cast, so they push into the scan.
+    ``keep_raw`` names published fields whose raw text is also kept, as ``raw_<name>``.
     """
     df = trim_headers(raw)
     found = resolve_columns(df.columns, spec)
@@ -202,7 +205,8 @@ def clean_rows(raw: DataFrame, spec: DatasetSpec, strict_mode: bool = False) ->
         if f.name in found:
             df = null_sentinels(df, [found[f.name]], f.sentinels)
     df = drop_if_present(df, [c for c in spec.stale_columns if c not in found.values()])
-    return conform(df, spec, strict_mode)
+    extra = [_q(found[n]).alias(f"raw_{n}") for n in keep_raw]
+    return df.select(*conform_columns(df, spec, strict_mode), *extra)
 
 
 def id_order(columns: Sequence[str], spec: DatasetSpec) -> list[str]:
