@@ -1,81 +1,43 @@
 """Player name keys.
 
 A player key folds the ways one name gets delivered: Unicode composed or decomposed forms
-(NFC), outer white space, doubled inner spaces and letter case. ASCII names are folded with
-built-in Spark expressions; only names with non-ASCII characters go through a small Arrow
-batch UDF for the Unicode step, and every other row reaches it as a NULL, so almost no data
-crosses to Python.
+(NFC), outer white space, doubled inner spaces and letter case.
 
-The UDFs are built inside factory functions so they are shipped to executors by value and
-need nothing from this package there.
+Spark SQL has no Unicode normalization function, but Spark ships ICU4J, whose static
+``Normalizer.compose`` / ``decompose`` the built-in ``reflect`` expression can call. So the
+whole key stays inside the JVM (no Python worker, no Arrow round trip), and only names that
+hold non-ASCII characters pay for the normalization call.
 """
 
-import re
-import unicodedata
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-NON_ASCII = r"[^\x00-\x7F]"
-_WS = re.compile(r"\s+")
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def fold_name(name: str) -> str:
-    """Python form of the player key, for non-ASCII names."""
-    return _WS.sub(" ", unicodedata.normalize("NFC", name)).strip().lower()
+def nfc(text: Column) -> Column:
+    """Unicode NFC (canonical composition) of a string column."""
+    return F.call_function("reflect", F.lit(_ICU_NORMALIZER), F.lit("compose"), text, F.lit(False))
 
 
-def strip_to_letters(key: str) -> str:
-    """Key with accents removed (decomposed, combining marks dropped) and only letters kept."""
-    decomposed = unicodedata.normalize("NFD", key)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch) and ch.isalpha())
+def nfd(text: Column) -> Column:
+    """Unicode NFD (canonical decomposition) of a string column."""
+    return F.call_function("reflect", F.lit(_ICU_NORMALIZER), F.lit("decompose"), text, F.lit(False))
 
 
-def _fold_unicode_udf():
-    @pandas_udf("string")
-    def fold_unicode(names: pd.Series) -> pd.Series:
-        import re as _re
-        import unicodedata as _ud
-
-        ws = _re.compile(r"\s+")
-        return names.map(lambda s: None if s is None else ws.sub(" ", _ud.normalize("NFC", s)).strip().lower())
-
-    return fold_unicode
-
-
-def _letters_only_udf():
-    @pandas_udf("string")
-    def letters_only(keys: pd.Series) -> pd.Series:
-        import unicodedata as _ud
-
-        def strip(s):
-            if s is None:
-                return None
-            return "".join(ch for ch in _ud.normalize("NFD", s) if not _ud.combining(ch) and ch.isalpha())
-
-        return keys.map(strip)
-
-    return letters_only
-
-
-_FOLD = _fold_unicode_udf()
-_LETTERS = _letters_only_udf()
+def _has_non_ascii(text: Column) -> Column:
+    return F.length(text) != F.octet_length(text)
 
 
 def player_key(name: Column) -> Column:
     """NFC, outer white space removed, inner runs collapsed to one space, lower case."""
-    ascii_key = F.lower(F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " "))
-    needs_unicode = name.rlike(NON_ASCII)
-    unicode_key = _FOLD(F.when(needs_unicode, name))
-    return F.when(name.isNull(), F.lit(None).cast("string")).when(
-        needs_unicode, unicode_key
-    ).otherwise(ascii_key)
+    composed = F.when(_has_non_ascii(name), nfc(name)).otherwise(name)
+    return F.lower(F.trim(F.regexp_replace(composed, r"(?U)\s+", " ")))
 
 
 def letters_key(key: Column) -> Column:
-    """Accent-free, letters-only form of a player key (used to link spelling variants)."""
-    ascii_letters = F.regexp_replace(key, r"[^A-Za-z]", "")
-    needs_unicode = key.rlike(NON_ASCII)
-    return F.when(needs_unicode, _LETTERS(F.when(needs_unicode, key))).otherwise(ascii_letters)
+    """Accent-free, letters-only form of a key: decomposed, marks and non-letters dropped."""
+    decomposed = F.when(_has_non_ascii(key), nfd(key)).otherwise(key)
+    return F.regexp_replace(decomposed, r"[^\p{L}]", "")

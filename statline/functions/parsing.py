@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction such as ".306"), optional exponent. Spark's own string-to-double cast also takes
-# "inf", "NaN" and a trailing "d"/"f"; those are junk here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Characters a plain decimal number may hold: digits, sign, point, exponent and outer white
+# space. Spark's string-to-double cast trims white space itself, but also takes "NaN",
+# "Infinity", hex floats and a trailing "d"/"f"; any other character marks the text as junk,
+# and the check is a character translation, not a regular expression.
+_NUMBER_CHARS = "0123456789+-.eE \t\n\r"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -30,30 +30,29 @@ def strip_ws(c: Column) -> Column:
 
 
 def is_nan_text(c: Column) -> Column:
-    """True where the text reads NaN in any letter case (outer white space ignored)."""
-    return F.lower(strip_ws(c)) == F.lit("nan")
+    """True where the text reads NaN in any letter case (outer spaces ignored)."""
+    return F.lower(F.trim(c)) == F.lit("nan")
+
+
+def _only_number_chars(c: Column) -> Column:
+    return F.length(F.translate(c, _NUMBER_CHARS, "")) == 0
 
 
 def parse_double(c: Column) -> Column:
-    """Text to double; NULL unless the trimmed text is a plain decimal number."""
-    t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    """Text to double; NULL unless the text is a plain decimal number (outer space allowed)."""
+    d = c.try_cast("double")
+    return F.when(_only_number_chars(c) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def parse_int(c: Column) -> Column:
     """Text to int: decimal read, truncated toward zero, NULL outside the int range."""
     d = parse_double(c)
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when(
-        (truncated >= F.lit(INT_MIN)) & (truncated <= F.lit(INT_MAX)), truncated.cast("int")
-    )
+    return F.when((d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0)), d.cast("int"))
 
 
 def parse_strict_int_text(c: Column) -> Column:
-    """Text holding only an optional sign and digits, as int (NULL otherwise or out of range)."""
-    t = strip_ws(c)
-    big = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-    return F.when((big >= F.lit(INT_MIN)) & (big <= F.lit(INT_MAX)), big.cast("int"))
+    """Text holding only an optional sign and digits (outer space allowed), as int."""
+    return c.try_cast("int")
 
 
 def lenient(c: Column, kind: str, source_type: str = "string") -> Column:
@@ -70,9 +69,8 @@ def lenient(c: Column, kind: str, source_type: str = "string") -> Column:
         d = c.try_cast("double")
         return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
     d = c.try_cast("double")
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    ok = ~F.isnan(d) & (truncated >= F.lit(INT_MIN)) & (truncated <= F.lit(INT_MAX))
-    return F.when(ok, truncated.cast("int"))
+    ok = ~F.isnan(d) & (d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0))
+    return F.when(ok, d.cast("int"))
 
 
 def fails_cast(c: Column, kind: str, source_type: str = "string") -> Column:

@@ -56,7 +56,7 @@ def hitting_line_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(
         player_key(c("Player_name")).alias("player_key"),
         parse_strict_int_text(c("Year")).alias("season"),
-        F.upper(strip_ws(c("Position"))).alias("position"),
+        F.upper(F.trim(c("Position"))).alias("position"),
         c("Games").alias("games"),
         c("AB").alias("ab"),
         c("Runs").alias("runs"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +47,21 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, table: str):
-    """Read one named Parquet table from a source folder."""
-    return spark.read.parquet(table_path(source_dir, table))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over every core.
+
+    A small table stored as one Parquet row group scans as a single task, so all parsing
+    of it would run on one core. When a scan yields fewer partitions than the default
+    parallelism, its rows are redistributed round-robin. Large inputs already have many
+    splits and are returned untouched, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, source_dir: str, table: str, parallel: bool = True) -> DataFrame:
+    """Read one named Parquet table from a source folder (spread over the cores if small)."""
+    df = spark.read.parquet(table_path(source_dir, table))
+    return spread(df) if parallel else df
