@@ -82,3 +82,21 @@ def register_views(
         except Exception as exc:  # one failing dataset must not stop the others
             results.append(ViewResult(view, False, None, str(exc).splitlines()[0]))
     return results
+
+
+_TYPE_NAMES = {"int": "int", "bigint": "bigint", "double": "double"}
+
+
+def inferred_types(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+    """Column types of a CSV folder as its reader sees them: ordinal, column_name, inferred_type.
+
+    Without ``schema`` the reader infers types in one pass over the data: the first of int,
+    bigint and double that accepts every non-empty value (a number with outer spaces, ``.306``,
+    ``12.0`` or ``NaN`` is a double), otherwise string. With ``schema`` nothing is scanned.
+    """
+    df = read_csv(spark, path, schema=schema, infer=schema is None, **options)
+    rows = [
+        (i, f.name, _TYPE_NAMES.get(f.dataType.simpleString(), "string"))
+        for i, f in enumerate(df.schema.fields, start=1)
+    ]
+    return spark.createDataFrame(rows, "ordinal int, column_name string, inferred_type string")
