@@ -73,21 +73,40 @@ def _excluded_condition(df: DataFrame, spec: DatasetSpec) -> Column:
 
 
 def quarantine(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Every raw row the cleaning drops or damages, with the first reason and bad columns."""
+    """Every raw row the cleaning drops or damages, with the first reason and bad columns.
+
+    Each per-column check is computed once, as a boolean column, and the reason and the
+    list of bad columns are built from those flags.
+    """
     df = trim_headers(raw)
-    complete = complete_condition(df, _rate_columns(df, spec))
-    excluded = _excluded_condition(df, spec)
     flags = _bad_value_flags(df, spec, skip_sentinels=True)
+    flagged = df.select(
+        *[_q(c) for c in df.columns],
+        complete_condition(df, _rate_columns(df, spec)).alias("__complete"),
+        _excluded_condition(df, spec).alias("__excluded"),
+        *[flag.alias(f"__bad{i}") for i, (_, flag) in enumerate(flags)],
+    )
+    bad = [F.col(f"__bad{i}") for i in range(len(flags))]
+    any_bad = reduce(lambda a, b: a | b, bad, F.lit(False))
     bad_columns = F.filter(
-        F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]), lambda x: x.isNotNull()
+        F.array(*[F.when(b, F.lit(name)) for b, (name, _) in zip(bad, flags)]), lambda x: x.isNotNull()
     ) if flags else F.array().cast("array<string>")
     reason = (
-        F.when(~complete, "incomplete")
-        .when(excluded, "excluded_name")
-        .when(F.size(bad_columns) > 0, "bad_value")
+        F.when(~F.col("__complete"), "incomplete")
+        .when(F.col("__excluded"), "excluded_name")
+        .when(any_bad, "bad_value")
     )
-    out = df.select(reason.alias("reason"), bad_columns.alias("bad_columns"), *[_q(c) for c in df.columns])
-    return out.where(F.col("reason").isNotNull())
+    damaged = flagged.where(~F.col("__complete") | F.col("__excluded") | any_bad)
+    return damaged.select(reason.alias("reason"), bad_columns.alias("bad_columns"), *[_q(c) for c in df.columns])
+
+
+def dropped_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Raw rows the cleaning removes, with the reason ('incomplete' or 'excluded_name')."""
+    df = trim_headers(raw)
+    complete = complete_condition(df, _rate_columns(df, spec))
+    excluded = _excluded_condition(df, spec)
+    reason = F.when(~complete, "incomplete").otherwise("excluded_name")
+    return df.where(~complete | excluded).select(reason.alias("reason"), *[_q(c) for c in df.columns])
 
 
 def stage_counts(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
