@@ -2,9 +2,11 @@
 
 Rows are cleaned as the batch transform does; rows equal in every column (arrival time and
 file included) count once. Deduplication state is bounded by a watermark on the arrival
-time: repeated rows share their file's arrival time, and the feed arrives in arrival-time
-order, so the state only has to cover a short window. Seasons are never filtered by lateness,
-so a line delivered years after its season still counts.
+time (ingested_at): repeated rows share their file's arrival time, and the feed is read in
+arrival-time order, so the state only has to cover ``dedup_window`` of arrival disorder.
+A file landing more than that window behind the newest arrival would be treated as late by
+the deduplication, so set the window to the worst disorder the landing zone allows. Seasons
+are never filtered by lateness: a line delivered years after its season still counts.
 
 The per-season aggregate is emitted in update mode and upserted into a season-partitioned
 Parquet table by overwriting exactly the seasons each micro-batch changed. Rewriting a batch
@@ -50,10 +52,11 @@ def _upsert_seasons(table: str):
     return write
 
 
-def start_season_totals(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_season_totals(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        dedup_window: str = "30 days") -> StreamingQuery:
     """Keep ``table`` (Parquet, partitioned by season) equal to the running totals."""
     writer = (
-        season_totals(raw_stream).writeStream.outputMode("update")
+        season_totals(raw_stream, dedup_window).writeStream.outputMode("update")
         .foreachBatch(_upsert_seasons(table))
         .option("checkpointLocation", checkpoint)
     )
