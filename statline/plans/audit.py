@@ -279,14 +279,6 @@ def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return read_table(spark, source_dir, RAW_TABLES[feed])
 
 
-def hitting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine(_raw(spark, source_dir, "hitting"), HITTING)
-
-
-def pitching_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine(_raw(spark, source_dir, "pitching"), PITCHING)
-
-
 def stage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [stage_counts(_raw(spark, source_dir, f), s, f) for f, s in FEEDS])
 

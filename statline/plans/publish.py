@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..baseball import HITTING, PITCHING, RAW_TABLES
 from ..session import new_run_folder, read_table
 from ..sources.files import read_csv, register_views, write_csv
-from .transform import hitting_cleaned, transform
+from ..spec import DatasetSpec
+from .transform import cleaned_rows_numbered, publish_feed, transform
 
 PUBLISHED_DATASETS = (
     HITTING.master_table, PITCHING.master_table, HITTING.parquet_table,
@@ -34,7 +35,7 @@ def views_report(spark: SparkSession, root: str, datasets=PUBLISHED_DATASETS) ->
 def cleaned_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the cleaned hitting table twice to one folder (the second replaces the first)
     and return the folder read back with the cleaned schema."""
-    cleaned = hitting_cleaned(spark, source_dir)
+    cleaned = cleaned_rows_numbered(spark, source_dir, HITTING)
     folder = f"{new_run_folder(spark, 'export')}/{HITTING.cleaned_table}"
     export_csv(cleaned, folder)
     return export_csv(cleaned, folder)
@@ -46,3 +47,21 @@ def register_published_views(spark: SparkSession, source_dir: str) -> DataFrame:
     raws = {feed: read_table(spark, source_dir, table) for feed, table in RAW_TABLES.items()}
     transform(spark, raws, root)
     return views_report(spark, root)
+
+
+def _quarantine_job(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
+    """Publish a cleaned feed and its quarantine side by side in one run; read the latter."""
+    root = new_run_folder(spark, f"{spec.name}-quarantine")
+    raw = read_table(spark, source_dir, RAW_TABLES[spec.name])
+    out = publish_feed(raw, spec, root, outputs=("csv",), quarantine=True)
+    return spark.read.parquet(out.path(f"{spec.name}_quarantine"))
+
+
+def hitting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw hitting row the cleaning drops or damages, written beside the cleaned table."""
+    return _quarantine_job(spark, source_dir, HITTING)
+
+
+def pitching_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw pitching row the cleaning drops or damages, written beside the cleaned table."""
+    return _quarantine_job(spark, source_dir, PITCHING)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..baseball import HITTING
+from ..baseball import HITTING, PITCHING
 from ..functions.rates import outs_from_innings_value, ratio
 from ..operators.cleaning import clean_rows
 from ..session import read_table
 from .seasons import HITTING_LINE_KEY, hitting_lines_from_raw
-from .transform import hitting_cleaned, pitching_cleaned
+from .transform import cleaned_rows_numbered
 
 c = F.col
 
@@ -146,11 +146,11 @@ def corrections(line_rows: DataFrame) -> DataFrame:
 
 
 def hitting_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hitting_rates(hitting_cleaned(spark, source_dir))
+    return hitting_rates(cleaned_rows_numbered(spark, source_dir, HITTING))
 
 
 def pitching_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pitching_rates(pitching_cleaned(spark, source_dir))
+    return pitching_rates(cleaned_rows_numbered(spark, source_dir, PITCHING))
 
 
 def db_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,3 +165,14 @@ def master_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrections(hitting_lines_from_raw(read_table(spark, source_dir, "batting_raw")))
 
+
+
+def pitching_db_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pitching lines that repeated appends left more than once in the database table."""
+    return duplicate_lines(read_table(spark, source_dir, "pitching_db_rows"), PITCHING_LINE_COLUMNS_DB)
+
+
+def pitching_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This run's master pitching lines against the database table, line by line."""
+    run = run_master_lines(read_table(spark, source_dir, "pitching_raw"), PITCHING)
+    return load_diff(run, read_table(spark, source_dir, "pitching_db_rows"), PITCHING_LINE_COLUMNS_DB)

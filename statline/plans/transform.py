@@ -27,6 +27,7 @@ from ..operators.ids import with_sequential_id
 from ..session import new_run_folder, read_table
 from ..sources.files import write_csv, write_parquet
 from ..spec import DatasetSpec
+from .audit import quarantine as quarantined
 
 
 def clean(raw: DataFrame, spec: DatasetSpec, strict_mode: bool = False, partitions: int | None = None) -> DataFrame:
@@ -57,32 +58,56 @@ class FeedOutputs:
     spec: DatasetSpec
     root: str
     rows: int
+    written: tuple[str, ...]
 
     def path(self, dataset: str) -> str:
         return f"{self.root.rstrip('/')}/{dataset}"
 
 
-def publish_feed(raw: DataFrame, spec: DatasetSpec, root: str, partitions: int | None = None) -> FeedOutputs:
-    """Clean and number one feed, then write its four outputs under ``root``.
+ALL_OUTPUTS = ("csv", "parquet", "master", "query")
 
-    Writes the cleaned Parquet dataset first and derives the CSV folder and the master and
-    query datasets from it, so the numbering runs once and ids agree across outputs.
+
+def publish_feed(
+    raw: DataFrame,
+    spec: DatasetSpec,
+    root: str,
+    partitions: int | None = None,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
+    quarantine: bool = False,
+) -> FeedOutputs:
+    """Clean and number one feed, then write the chosen outputs under ``root``.
+
+    The numbered rows are written once as the cleaned Parquet dataset; the CSV folder and the
+    master and query datasets are projections of it, so the numbering runs once and a raw line
+    carries the same id in every output. With ``quarantine`` the rows the cleaning drops or
+    damages are written beside them, as ``<feed>_quarantine``, in the same run.
     """
-    cleaned = clean(raw, spec, partitions=partitions)
+    spark = raw.sparkSession
     base = root.rstrip("/")
+    cleaned = clean(raw, spec, partitions=partitions)
     write_parquet(cleaned, f"{base}/{spec.parquet_table}")
-    published = cleaned.sparkSession.read.parquet(f"{base}/{spec.parquet_table}")
-    write_csv(published, f"{base}/{spec.cleaned_table}")
-    write_parquet(master_table(published, spec), f"{base}/{spec.master_table}")
-    write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
+    published = spark.read.parquet(f"{base}/{spec.parquet_table}")
+    written = ["parquet"]
+    if "csv" in outputs:
+        write_csv(published, f"{base}/{spec.cleaned_table}")
+        written.append("csv")
+    if "master" in outputs:
+        write_parquet(master_table(published, spec), f"{base}/{spec.master_table}")
+        written.append("master")
+    if "query" in outputs:
+        write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
+        written.append("query")
+    if quarantine:
+        write_parquet(quarantined(raw, spec), f"{base}/{spec.name}_quarantine")
     rows = published.count()  # Parquet footers only
-    return FeedOutputs(spec, root, rows)
+    return FeedOutputs(spec, root, rows, tuple(written))
 
 
 def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partitions: int | None = None) -> DataFrame:
     """Run the transform for every feed in ``raws`` (feed name -> raw DataFrame).
 
-    Returns one row per written output: output, format ('csv' or 'parquet'), row_count.
+    Writes all eight outputs under ``root`` and returns one row per written output:
+    output, format ('csv' or 'parquet') and row_count.
     """
     report = []
     for feed, raw in raws.items():
@@ -102,34 +127,46 @@ def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partit
 # Jobs over a source folder of raw tables --------------------------------------------------
 
 
-def _cleaned(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
-    return clean(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec)
+def _published(spark: SparkSession, source_dir: str, spec: DatasetSpec, outputs, dataset: str) -> DataFrame:
+    """Publish the chosen outputs of one feed into a fresh run folder; read one back."""
+    root = new_run_folder(spark, spec.name)
+    out = publish_feed(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec, root, outputs=outputs)
+    return spark.read.parquet(out.path(dataset))
 
 
 def hitting_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned, typed and numbered hitting rows, as published to hitting_cleaned and hitting."""
-    return _cleaned(spark, source_dir, HITTING)
+    """Clean, type and number the raw hitting feed; writes the CSV folder and Parquet dataset."""
+    return _published(spark, source_dir, HITTING, ("csv",), HITTING.parquet_table)
 
 
 def pitching_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned, typed and numbered pitching rows, as published to pitching_cleaned and pitching."""
-    return _cleaned(spark, source_dir, PITCHING)
+    """Clean, type and number the raw pitching feed; writes the CSV folder and Parquet dataset."""
+    return _published(spark, source_dir, PITCHING, ("csv",), PITCHING.parquet_table)
 
 
 def master_hitting(spark: SparkSession, source_dir: str) -> DataFrame:
-    return master_table(_cleaned(spark, source_dir, HITTING), HITTING)
+    """The fixed 18-column master hitting table, written as its Parquet dataset."""
+    return _published(spark, source_dir, HITTING, ("master",), HITTING.master_table)
 
 
 def master_pitching(spark: SparkSession, source_dir: str) -> DataFrame:
-    return master_table(_cleaned(spark, source_dir, PITCHING), PITCHING)
+    """The fixed 21-column master pitching table, written as its Parquet dataset."""
+    return _published(spark, source_dir, PITCHING, ("master",), PITCHING.master_table)
 
 
 def query_hitting(spark: SparkSession, source_dir: str) -> DataFrame:
-    return query_table(_cleaned(spark, source_dir, HITTING), HITTING)
+    """The nine-column hitting query table, written as its Parquet dataset."""
+    return _published(spark, source_dir, HITTING, ("query",), HITTING.query_table)
 
 
 def query_pitching(spark: SparkSession, source_dir: str) -> DataFrame:
-    return query_table(_cleaned(spark, source_dir, PITCHING), PITCHING)
+    """The nine-column pitching query table, written as its Parquet dataset."""
+    return _published(spark, source_dir, PITCHING, ("query",), PITCHING.query_table)
+
+
+def cleaned_rows_numbered(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
+    """Cleaned and numbered rows of one feed, not written anywhere (for derived checks)."""
+    return clean(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec)
 
 
 def transform_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,6 +205,7 @@ def numbered_batting_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [
     "clean",
+    "cleaned_rows_numbered",
     "conform_types",
     "drop_incomplete_rows",
     "hitting_cleaned",
