@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rates import batting_avg, on_base, ops, ratio, slugging
+from ..operators.ids import with_sequential_id
 from ..operators.ranking import top_k_with_ties
 from .seasons import HITTING_LINE_COLUMNS, HITTING_LINE_KEY, hitting_lines
 
@@ -134,10 +135,23 @@ def regular_seasons(lines: DataFrame, min_ab: int = 100) -> DataFrame:
 
 
 def ops_percentiles(lines: DataFrame, min_ab: int = 100) -> DataFrame:
-    """Percent rank of each regular player-season's OPS within its season."""
-    regular = regular_seasons(lines, min_ab)
-    w = Window.partitionBy("season").orderBy("ops")
-    return regular.select("player_key", "season", "ab", "ops", F.percent_rank().over(w).alias("pct_rank"))
+    """Percent rank of each regular player-season's OPS within its season.
+
+    pct_rank = (player-seasons of the season with a strictly smaller OPS) / (n - 1), 0 when
+    n is 1. Instead of a window over each whole season, rows are numbered in (season, ops)
+    order by the range-partitioned numbering; the first number of an OPS value minus the
+    first number of its season is the count of smaller values. Only aggregates and joins
+    follow, so no season is ever sorted by a single task.
+    """
+    # Materialize the player-seasons once: the numbering reads its input twice (range
+    # sampling, then the shuffle), and the upstream cleaning and dedup should run only once.
+    regular = regular_seasons(lines, min_ab).checkpoint(eager=True)
+    numbered = with_sequential_id(regular, ["season", "ops"], name="__n")
+    firsts = numbered.groupBy("season", "ops").agg(F.min("__n").alias("__first"))
+    seasons = numbered.groupBy("season").agg(F.min("__n").alias("__start"), F.count(F.lit(1)).alias("__size"))
+    ranked = numbered.join(firsts, ["season", "ops"]).join(seasons, "season")
+    pct = F.when(c("__size") > 1, (c("__first") - c("__start")) / (c("__size") - 1)).otherwise(F.lit(0.0))
+    return ranked.select("player_key", "season", "ab", "ops", pct.cast("double").alias("pct_rank"))
 
 
 def ops_outliers(lines: DataFrame, min_ab: int = 100, threshold: float = 3.0) -> DataFrame:
