@@ -15,7 +15,7 @@ from ..baseball import HITTING, PITCHING
 from ..functions.rates import outs_from_innings_value, ratio
 from ..operators.cleaning import clean_rows
 from ..session import read_table
-from .seasons import HITTING_LINE_KEY, hitting_lines_from_raw
+from .seasons import HITTING_LINE_KEY, PITCHING_LINE_KEY, hitting_lines_from_raw, pitching_lines_from_raw
 from .transform import cleaned_rows_numbered
 
 c = F.col
@@ -116,29 +116,41 @@ def _plain_text(col: Column, kind: str) -> Column:
     return F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
-def corrections(line_rows: DataFrame) -> DataFrame:
-    """Changed columns between the earliest and the latest delivery of each line."""
-    order = ["ingested_at", "source_file", *VERSION_COLUMNS]
-    version = F.struct(*[c(v) for v in VERSION_COLUMNS])
-    agg = line_rows.groupBy(*HITTING_LINE_KEY).agg(
+PITCHING_VERSION_COLUMNS = (
+    "games_started", "wins", "losses", "complete_games", "shutouts", "saves",
+    "save_opportunities", "hits", "runs", "earned_runs", "home_runs", "hit_batsmen", "walks",
+    "strikeouts", "era", "whip", "avg",
+)
+DOUBLE_COLUMNS = {"obp", "slg", "ops", "era", "whip", "avg"}
+
+
+def corrections(line_rows: DataFrame, key=HITTING_LINE_KEY, values=VERSION_COLUMNS) -> DataFrame:
+    """Changed columns between the earliest and the latest delivery of each line.
+
+    Only lines delivered in two or more distinct versions of ``values`` are compared; the
+    earliest and latest deliveries come from min/max over (arrival, file, values), so a line
+    with many re-deliveries is reduced map-side like any other aggregate.
+    """
+    order = ["ingested_at", "source_file", *values]
+    version = F.struct(*[c(v) for v in values])
+    agg = line_rows.groupBy(*key).agg(
         F.min(F.struct(*[c(o) for o in order])).alias("first"),
         F.max(F.struct(*[c(o) for o in order])).alias("last"),
         F.count_distinct(version).alias("versions"),
     ).where(c("versions") >= 2)
-    kinds = {v: ("double" if v in ("obp", "slg", "ops") else "int") for v in VERSION_COLUMNS}
     changes = F.explode(F.array(*[
         F.struct(
             F.lit(v).alias("column"),
-            _plain_text(c(f"first.{v}"), kinds[v]).alias("old_value"),
-            _plain_text(c(f"last.{v}"), kinds[v]).alias("new_value"),
+            _plain_text(c(f"first.{v}"), "double" if v in DOUBLE_COLUMNS else "int").alias("old_value"),
+            _plain_text(c(f"last.{v}"), "double" if v in DOUBLE_COLUMNS else "int").alias("new_value"),
             (~c(f"first.{v}").eqNullSafe(c(f"last.{v}"))).alias("changed"),
         )
-        for v in VERSION_COLUMNS
+        for v in values
     ]))
-    exploded = agg.select(*HITTING_LINE_KEY, c("first.ingested_at").alias("first_at"),
+    exploded = agg.select(*key, c("first.ingested_at").alias("first_at"),
                           c("last.ingested_at").alias("last_at"), changes.alias("x"))
     return exploded.where(c("x.changed")).select(
-        *HITTING_LINE_KEY, "x.column", "x.old_value", "x.new_value", "first_at", "last_at"
+        *key, "x.column", "x.old_value", "x.new_value", "first_at", "last_at"
     )
 
 
@@ -176,3 +188,9 @@ def pitching_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """This run's master pitching lines against the database table, line by line."""
     run = run_master_lines(read_table(spark, source_dir, "pitching_raw"), PITCHING)
     return load_diff(run, read_table(spark, source_dir, "pitching_db_rows"), PITCHING_LINE_COLUMNS_DB)
+
+
+def pitching_correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each pitching correction re-delivery changed against the line's earlier delivery."""
+    rows = pitching_lines_from_raw(read_table(spark, source_dir, "pitching_raw"))
+    return corrections(rows, PITCHING_LINE_KEY, PITCHING_VERSION_COLUMNS)

@@ -227,3 +227,52 @@ def test_load_diff_statuses(spark, sf0001):
         if r != d:
             expected[line] = (r, d)
     assert len(diff) == len(expected)
+
+
+def test_merge_lines_replaces_only_delivered_lines(spark, sf0001, tmp_path):
+    from statline.plans.seasons import hitting_lines_from_raw, latest_hitting_lines, merge_lines, write_lines
+
+    rows = hitting_lines_from_raw(read_table(spark, sf0001, "batting_raw"))
+    cut = rows.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.7)).collect()[0][0]
+    arrival = F.unix_micros("ingested_at")
+    path = str(tmp_path / "lines")
+    write_lines(latest_hitting_lines(rows.where(arrival < cut)), path)
+    untouched_before = spark.read.parquet(path)
+    later = rows.where(arrival >= cut)
+    touched = {r[0] for r in later.select("season").distinct().collect()}
+    keep = sorted(map(tuple, untouched_before.where(~F.col("season").isin(list(touched)))
+                      .select(*HITTING_LINE_COLUMNS).collect()), key=repr)
+    merge_lines(spark, path, later)
+    merged = spark.read.parquet(path).select(*HITTING_LINE_COLUMNS)
+    full = latest_hitting_lines(rows).select(*HITTING_LINE_COLUMNS)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    after = sorted(map(tuple, merged.where(~F.col("season").isin(list(touched))).collect()), key=repr)
+    assert after == keep
+
+
+def test_correction_changes(spark, sf0001):
+    from statline.plans.seasons import hitting_lines_from_raw
+
+    rows = hitting_lines_from_raw(read_table(spark, sf0001, "batting_raw"))
+    got = _pdf(reconcile.corrections(rows))
+    values = list(reconcile.VERSION_COLUMNS)
+    pdf = _pdf(rows)
+    expected = set()
+
+    def order(rec):
+        return tuple((0, 0) if pd.isna(rec[x]) else (1, rec[x]) for x in ["ingested_at", "source_file", *values])
+
+    for key, grp in pdf.groupby(list(HITTING_LINE_KEY), dropna=False):
+        recs = grp.to_dict("records")
+        versions = {tuple(None if pd.isna(r[v]) else r[v] for v in values) for r in recs}
+        if len(versions) < 2:
+            continue
+        first, last = min(recs, key=order), max(recs, key=order)
+        for v in values:
+            a, b = first[v], last[v]
+            if (pd.isna(a) and pd.isna(b)) or (not pd.isna(a) and not pd.isna(b) and a == b):
+                continue
+            expected.add((first["player_key"], first["season"], v))
+    assert {(r.player_key, r.season, r.column) for r in got.itertuples()} == expected
+    ints = got[~got["column"].isin(["obp", "slg", "ops"])]
+    assert all(v is None or str(v).lstrip("-").isdigit() for v in ints["old_value"])
