@@ -41,11 +41,25 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return cols
 
 
+MAX_PARTITIONS = 200_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """How many range partitions to sort ``df`` in.
+
+    As many as the input has splits (file splits grow with the data, about
+    ``spark.sql.files.maxPartitionBytes`` each), and never fewer than
+    ``spark.sql.shuffle.partitions``, so each sorted partition stays near one input split.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(min(MAX_PARTITIONS, max(floor, df.rdd.getNumPartitions())))
+
+
 def number_partitions(df: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
     """Range-partitioned, sorted and checkpointed copy of ``df`` (steps 1 and 2)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     keys = _sort_columns(order_by) + [F.col(_TIEBREAK).asc()]
     ranged = (
         df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
