@@ -16,13 +16,14 @@ sorted by one task. Instead:
    ``spark_partition_id()`` and ``monotonically_increasing_id()`` over the checkpoint scan, so
    the last step is a narrow projection with no further shuffle.
 
-The input is read twice (the range sampler's pass and the shuffle pass).
+The input is evaluated once: it is persisted while the range sampler and the shuffle read it.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,18 +42,22 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return cols
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_PARTITIONS = 200_000
 
 
 def range_partitions(df: DataFrame) -> int:
     """How many range partitions to sort ``df`` in.
 
-    As many as the input has splits (file splits grow with the data, about
-    ``spark.sql.files.maxPartitionBytes`` each), and never fewer than
-    ``spark.sql.shuffle.partitions``, so each sorted partition stays near one input split.
+    About 256 MB each by the optimizer's size estimate of ``df`` (read from plan statistics,
+    so nothing runs), and never fewer than ``spark.sql.shuffle.partitions``.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(MAX_PARTITIONS, max(floor, df.rdd.getNumPartitions())))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return int(min(MAX_PARTITIONS, max(floor, -(-size // TARGET_PARTITION_BYTES))))
 
 
 def number_partitions(df: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
@@ -61,12 +66,15 @@ def number_partitions(df: DataFrame, order_by: Sequence[str | Column], partition
     ensure_checkpoint_dir(spark)
     n = partitions or range_partitions(df)
     keys = _sort_columns(order_by) + [F.col(_TIEBREAK).asc()]
-    ranged = (
-        df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
-        .repartitionByRange(max(1, n), *keys)
-        .sortWithinPartitions(*keys)
-    )
-    return ranged.checkpoint(eager=True)
+    # The range partitioner samples its input in separate jobs before the shuffle reads it
+    # again; keeping the tagged rows in memory and on local disk meanwhile evaluates the
+    # input (and the tiebreak) once. They are released as soon as the checkpoint is written.
+    tagged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = tagged.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+        return ranged.checkpoint(eager=True)
+    finally:
+        tagged.unpersist()
 
 
 def with_sequential_id(

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,13 +53,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one Parquet row group scans as a single task, so all parsing
     of it would run on one core. When a scan yields fewer partitions than the default
-    parallelism, its rows are redistributed round-robin. Large inputs already have many
-    splits and are returned untouched, so this never adds a shuffle at scale.
+    parallelism, its rows are hash-partitioned by a hash of the whole row (deterministic,
+    and unlike round-robin it needs no sort first). Large inputs already have many splits
+    and are returned untouched, so this never adds a shuffle at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str, parallel: bool = True) -> DataFrame:
