@@ -44,6 +44,7 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_PARTITIONS = 200_000
+_LITERAL_OFFSETS = 4096  # above this many partitions, offsets are joined instead of inlined
 
 
 def range_partitions(df: DataFrame) -> int:
@@ -106,10 +107,18 @@ def with_sequential_id(
     if as_int and running > INT_MAX:
         raise OverflowError(f"{running} rows do not fit an int id")
 
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
-                          F.spark_partition_id() + 1)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
-    ident = offset + position + 1
-    if as_int:
-        ident = ident.cast("int")
-    return frozen.select(ident.alias(name), *[F.col(f"`{c}`") for c in columns])
+    cols = [F.col(f"`{c}`") for c in columns]
+    if num_parts <= _LITERAL_OFFSETS:
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                              F.spark_partition_id() + 1)
+        ident = offset + position + 1
+        return frozen.select((ident.cast("int") if as_int else ident).alias(name), *cols)
+    # Many partitions: join the offsets (one row per partition, at most MAX_PARTITIONS) by
+    # broadcast. Partition index and position are taken before the join, on the checkpoint.
+    spark = df.sparkSession
+    table = spark.createDataFrame(list(enumerate(offsets)), "__p int, __offset bigint")
+    placed = frozen.select(F.spark_partition_id().alias("__p"), position.alias("__pos"), *cols)
+    joined = placed.join(F.broadcast(table), "__p")
+    ident = F.col("__offset") + F.col("__pos") + 1
+    return joined.select((ident.cast("int") if as_int else ident).alias(name), *cols)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..baseball import HITTING, PITCHING
-from ..session import read_table
+from ..session import new_run_folder, read_table
 from ..sources.archives import extract_member, member_inventory, unreadable_archives
 from ..spec import DatasetSpec
 
@@ -46,28 +46,40 @@ def inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def report_unreadable(archives: DataFrame) -> list[tuple[str, str]]:
-    """Names of archives that cannot be opened, logged as warnings (a small list of paths)."""
-    bad = [(r["path"], r["error"]) for r in unreadable_archives(member_inventory(
-        archives, {HITTING.raw_file: [], PITCHING.raw_file: []})).collect()]
-    for path, error in bad:
-        log.warning("archive %s cannot be read: %s", path, error)
-    return bad
+def unreadable(archives: DataFrame) -> DataFrame:
+    """Archives that cannot be opened or read: path and error."""
+    return unreadable_archives(member_inventory(archives, {HITTING.raw_file: [], PITCHING.raw_file: []}))
+
+
+def report_unreadable(archives: DataFrame, path: str | None = None) -> int:
+    """Count unreadable archives and log it; with ``path``, write their names and errors there."""
+    bad = unreadable(archives)
+    if path:
+        bad.write.mode("overwrite").parquet(path)
+        bad = archives.sparkSession.read.parquet(path)
+    count = bad.count()
+    if count:
+        log.warning("%d archive(s) cannot be read%s", count, f"; listed in {path}" if path else "")
+    return count
 
 
 # Jobs over a source folder ------------------------------------------------------------------
 
 
-def extract_hitting_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+def _extract_job(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
     archives = read_table(spark, source_dir, "stat_archives", parallel=False)
-    report_unreadable(archives)
-    return extract_feed(archives, HITTING)
+    report_unreadable(archives, f"{new_run_folder(spark, 'archives')}/unreadable_archives")
+    return extract_feed(archives, spec)
+
+
+def extract_hitting_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw hitting rows of every readable archive; unreadable ones are written to a report."""
+    return _extract_job(spark, source_dir, HITTING)
 
 
 def extract_pitching_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    archives = read_table(spark, source_dir, "stat_archives", parallel=False)
-    report_unreadable(archives)
-    return extract_feed(archives, PITCHING)
+    """Raw pitching rows of every readable archive; unreadable ones are written to a report."""
+    return _extract_job(spark, source_dir, PITCHING)
 
 
 def archive_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

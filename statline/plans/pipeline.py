@@ -30,7 +30,7 @@ REPORT_SCHEMA = "output string, kind string, row_count bigint"
 class RunReport:
     rows: list[tuple[str, str, int | None]] = field(default_factory=list)
     failures: list[str] = field(default_factory=list)
-    unreadable_archives: list[tuple[str, str]] = field(default_factory=list)
+    unreadable_archives: int = 0
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, REPORT_SCHEMA)
@@ -50,7 +50,7 @@ def stage_raw(archives: DataFrame, root: str) -> dict[str, DataFrame]:
 def run(spark: SparkSession, archives: DataFrame, root: str, store: TableStore, fail_at_end: bool = True) -> RunReport:
     """Archives to eight file outputs, six views and four target tables."""
     report = RunReport()
-    report.unreadable_archives = report_unreadable(archives)
+    report.unreadable_archives = report_unreadable(archives, f"{root.rstrip('/')}/_reports/unreadable_archives")
 
     raws = stage_raw(archives, root)
     files = transform(spark, raws, root).collect()

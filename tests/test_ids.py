@@ -78,3 +78,15 @@ def test_plan_has_no_single_partition_exchange(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+def test_joined_offsets_match_inlined_offsets(spark, monkeypatch):
+    import statline.operators.ids as ids
+
+    df = spark.createDataFrame(_rows(500, seed=8), SCHEMA)
+    cols = ["name", "a", "b", "note"]
+    inlined = sorted(map(tuple, ids.with_sequential_id(df, cols, partitions=6).collect()), key=lambda r: r[0])
+    monkeypatch.setattr(ids, "_LITERAL_OFFSETS", 2)
+    joined = sorted(map(tuple, ids.with_sequential_id(df, cols, partitions=6).collect()), key=lambda r: r[0])
+    assert [r[0] for r in joined] == list(range(1, 501))
+    assert sorted(r[1:] for r in joined) == sorted(r[1:] for r in inlined)
