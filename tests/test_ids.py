@@ -89,4 +89,4 @@ def test_joined_offsets_match_inlined_offsets(spark, monkeypatch):
     monkeypatch.setattr(ids, "_LITERAL_OFFSETS", 2)
     joined = sorted(map(tuple, ids.with_sequential_id(df, cols, partitions=6).collect()), key=lambda r: r[0])
     assert [r[0] for r in joined] == list(range(1, 501))
-    assert sorted(r[1:] for r in joined) == sorted(r[1:] for r in inlined)
+    assert sorted((r[1:] for r in joined), key=repr) == sorted((r[1:] for r in inlined), key=repr)
