@@ -118,9 +118,9 @@ def test_copies_to_add(spark):
     cols = "id int, player_name string, games int"
     run = spark.createDataFrame([(1, "A", 1), (2, "A", 1), (3, "A", 1), (4, "B", None), (5, " C", 2)], cols)
     table = spark.createDataFrame([(9, "A ", 1), (8, "B", None), (7, "B", None), (6, "D", 3)], cols)
-    added = copies_to_add(run, table, salts=2).collect()
-    got = sorted((r["player_name"], r["games"]) for r in added)
-    assert got == sorted([("A", 1), ("A", 1), (" C", 2)])
+    added = copies_to_add(run, table, salt_width=2).collect()
+    got = sorted((r["id"], r["player_name"], r["games"]) for r in added)
+    assert got == [(2, "A", 1), (3, "A", 1), (5, " C", 2)]
     # Applying the additions makes a second merge add nothing.
     assert copies_to_add(run, table.unionByName(spark.createDataFrame(added, cols))).count() == 0
 
