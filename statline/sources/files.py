@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Timestamps in CSV files carry microseconds and the UTC offset, so they read back exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -23,7 +27,7 @@ def read_csv(
     ``infer=True`` Spark spends one extra pass inferring types; with ``infer=False`` every
     column is a string.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
@@ -39,7 +43,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Replace a CSV folder; each part file carries a header line."""
-    writer = df.write.mode(mode).option("header", True)
+    writer = df.write.mode(mode).option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.csv(path)
