@@ -8,6 +8,7 @@ is read at most twice (the range sampler's pass and the numbering shuffle).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,20 +88,30 @@ def publish_feed(
     cleaned = clean(raw, spec, partitions=partitions)
     write_parquet(cleaned, f"{base}/{spec.parquet_table}")
     published = spark.read.parquet(f"{base}/{spec.parquet_table}")
-    written = ["parquet"]
+    # The other outputs are independent projections of the written dataset; their jobs are
+    # submitted together so small outputs do not leave the cluster idle between them.
+    writes = {}
     if "csv" in outputs:
-        write_csv(published, f"{base}/{spec.cleaned_table}")
-        written.append("csv")
+        writes["csv"] = lambda: write_csv(published, f"{base}/{spec.cleaned_table}")
     if "master" in outputs:
-        write_parquet(master_table(published, spec), f"{base}/{spec.master_table}")
-        written.append("master")
+        writes["master"] = lambda: write_parquet(master_table(published, spec), f"{base}/{spec.master_table}")
     if "query" in outputs:
-        write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
-        written.append("query")
+        writes["query"] = lambda: write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
     if quarantine:
-        write_parquet(quarantined(raw, spec), f"{base}/{spec.name}_quarantine")
+        writes["quarantine"] = lambda: write_parquet(quarantined(raw, spec), f"{base}/{spec.name}_quarantine")
+    run_concurrently(list(writes.values()))
     rows = published.count()  # Parquet footers only
-    return FeedOutputs(spec, root, rows, tuple(written))
+    return FeedOutputs(spec, root, rows, ("parquet", *[w for w in writes if w != "quarantine"]))
+
+
+def run_concurrently(actions):
+    """Run Spark actions from parallel threads (Spark schedules concurrent jobs); re-raise
+    the first failure after all have finished."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
 
 
 def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partitions: int | None = None) -> DataFrame:
@@ -110,9 +121,12 @@ def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partit
     output, format ('csv' or 'parquet') and row_count.
     """
     report = []
-    for feed, raw in raws.items():
-        spec = SPECS[feed]
-        out = publish_feed(raw, spec, root, partitions)
+    feeds = list(raws.items())
+    published = run_concurrently([
+        (lambda f=feed, r=raw: publish_feed(r, SPECS[f], root, partitions)) for feed, raw in feeds
+    ])
+    for out in published:
+        spec = out.spec
         report.append((spec.cleaned_table, "csv", out.rows))
         report.append((spec.parquet_table, "parquet", out.rows))
         report.append((spec.master_table, "parquet", out.rows))
