@@ -18,7 +18,7 @@ from ..functions.parsing import is_nan_text, lenient, strict
 from ..spec import DatasetSpec, Field, header_key
 
 
-def _q(name: str) -> Column:
+def raw_col(name: str) -> Column:
     """Column by exact name; raw names hold spaces, hyphens and parentheses."""
     return F.col(f"`{name.replace('`', '``')}`")
 
@@ -45,13 +45,13 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 def complete_condition(df: DataFrame, nan_columns: Iterable[str] = ()) -> Column:
     """True for rows with a value in every column and no NaN in the given columns."""
-    conditions = [_q(c).isNotNull() for c in df.columns]
+    conditions = [raw_col(c).isNotNull() for c in df.columns]
     fields = {f.name: f for f in df.schema.fields}
     for c in nan_columns:
         if isinstance(fields[c].dataType, StringType):
-            conditions.append(~is_nan_text(_q(c)))
+            conditions.append(~is_nan_text(raw_col(c)))
         elif isinstance(fields[c].dataType, (DoubleType, FloatType)):
-            conditions.append(~F.isnan(_q(c)))
+            conditions.append(~F.isnan(raw_col(c)))
     return _all(conditions)
 
 
@@ -73,15 +73,15 @@ def null_sentinels(df: DataFrame, columns: Iterable[str], tokens: Sequence[str]
     out = []
     for c in df.columns:
         if c in targets:
-            out.append(F.when(_q(c).isin(list(tokens)), F.lit(None).cast("string")).otherwise(_q(c)).alias(c))
+            out.append(F.when(raw_col(c).isin(list(tokens)), F.lit(None).cast("string")).otherwise(raw_col(c)).alias(c))
         else:
-            out.append(_q(c))
+            out.append(raw_col(c))
     return df.select(*out)
 
 
 def exclude_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Remove rows whose ``column`` equals one of ``values`` exactly; NULL is removed too."""
-    return df.where(_q(column).isNotNull() & ~_q(column).isin(list(values)))
+    return df.where(raw_col(column).isNotNull() & ~raw_col(column).isin(list(values)))
 
 
 def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -90,18 +90,18 @@ def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     if not present:
         return df
     keep = [c for c in df.columns if c not in present]
-    return df.select(*[_q(c) for c in keep])
+    return df.select(*[raw_col(c) for c in keep])
 
 
 def move_first(df: DataFrame, *columns: str) -> DataFrame:
     """Move the given columns to the front, keeping the others in order."""
     rest = [c for c in df.columns if c not in columns]
-    return df.select(*[_q(c) for c in list(columns) + rest])
+    return df.select(*[raw_col(c) for c in list(columns) + rest])
 
 
 def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An ordered subset of columns; every row stays."""
-    return df.select(*[_q(c) for c in columns])
+    return df.select(*[raw_col(c) for c in columns])
 
 
 def resolve_columns(columns: Sequence[str], spec: DatasetSpec) -> dict[str, str]:
@@ -140,8 +140,8 @@ def conform_columns(df: DataFrame, spec: DatasetSpec, strict_mode: bool = False)
 
     def typed(f: Field, raw: str) -> Column:
         if strict_mode:
-            return strict(_q(raw), f.kind, f.name, types[raw]).alias(f.name)
-        return lenient(_q(raw), f.kind, types[raw]).alias(f.name)
+            return strict(raw_col(raw), f.kind, f.name, types[raw]).alias(f.name)
+        return lenient(raw_col(raw), f.kind, types[raw]).alias(f.name)
 
     head: list[Column] = []
     tail: list[Column] = []
@@ -150,7 +150,7 @@ def conform_columns(df: DataFrame, spec: DatasetSpec, strict_mode: bool = False)
         if f is None:
             if raw in published:
                 continue  # a stale copy of a published column; the typed one replaces it
-            head.append(_q(raw))
+            head.append(raw_col(raw))
         elif not f.moved:
             head.append(typed(f, raw))
     for f in spec.fields:
@@ -171,7 +171,7 @@ def conform_master(df: DataFrame, spec: DatasetSpec, strict_mode: bool = False)
     cols = []
     for f in spec.required:
         raw = found[f.name]
-        expr = strict(_q(raw), f.kind, f.name, types[raw]) if strict_mode else lenient(_q(raw), f.kind, types[raw])
+        expr = strict(raw_col(raw), f.kind, f.name, types[raw]) if strict_mode else lenient(raw_col(raw), f.kind, types[raw])
         cols.append(expr.alias(f.name))
     return df.select(*cols)
 
@@ -184,7 +184,7 @@ def raw_keep_condition(df: DataFrame, spec: DatasetSpec) -> Column:
     by_source = spec.by_source()
     for source, values in spec.exclusions.items():
         raw = found[by_source[source].name]
-        cond = cond & _q(raw).isNotNull() & ~_q(raw).isin(list(values))
+        cond = cond & raw_col(raw).isNotNull() & ~raw_col(raw).isin(list(values))
     return cond
 
 
@@ -205,7 +205,7 @@ def clean_rows(
         if f.name in found:
             df = null_sentinels(df, [found[f.name]], f.sentinels)
     df = drop_if_present(df, [c for c in spec.stale_columns if c not in found.values()])
-    extra = [_q(found[n]).alias(f"raw_{n}") for n in keep_raw]
+    extra = [raw_col(found[n]).alias(f"raw_{n}") for n in keep_raw]
     return df.select(*conform_columns(df, spec, strict_mode), *extra)
 
 

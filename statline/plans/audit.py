@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..baseball import HITTING, PITCHING, RAW_TABLES
 from ..functions.parsing import fails_cast, parse_strict_int_text
 from ..operators.cleaning import (
-    _q,
+    raw_col,
     complete_condition,
     raw_keep_condition,
     resolve_columns,
@@ -55,9 +55,9 @@ def _bad_value_flags(df: DataFrame, spec: DatasetSpec, skip_sentinels: bool) ->
     for raw in df.columns:
         if kinds[raw] == "string":
             continue
-        flag = fails_cast(_q(raw), kinds[raw], types[raw])
+        flag = fails_cast(raw_col(raw), kinds[raw], types[raw])
         if skip_sentinels and raw in sentinel_of:
-            flag = flag & ~_q(raw).isin(list(sentinel_of[raw]))
+            flag = flag & ~raw_col(raw).isin(list(sentinel_of[raw]))
         flags.append((raw, flag))
     return flags
 
@@ -68,7 +68,7 @@ def _excluded_condition(df: DataFrame, spec: DatasetSpec) -> Column:
     cond = F.lit(False)
     for source, values in spec.exclusions.items():
         raw = found[by_source[source].name]
-        cond = cond | _q(raw).isNull() | _q(raw).isin(list(values))
+        cond = cond | raw_col(raw).isNull() | raw_col(raw).isin(list(values))
     return cond
 
 
@@ -81,7 +81,7 @@ def quarantine(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     df = trim_headers(raw)
     flags = _bad_value_flags(df, spec, skip_sentinels=True)
     flagged = df.select(
-        *[_q(c) for c in df.columns],
+        *[raw_col(c) for c in df.columns],
         complete_condition(df, _rate_columns(df, spec)).alias("__complete"),
         _excluded_condition(df, spec).alias("__excluded"),
         *[flag.alias(f"__bad{i}") for i, (_, flag) in enumerate(flags)],
@@ -97,7 +97,7 @@ def quarantine(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
         .when(any_bad, "bad_value")
     )
     damaged = flagged.where(~F.col("__complete") | F.col("__excluded") | any_bad)
-    return damaged.select(reason.alias("reason"), bad_columns.alias("bad_columns"), *[_q(c) for c in df.columns])
+    return damaged.select(reason.alias("reason"), bad_columns.alias("bad_columns"), *[raw_col(c) for c in df.columns])
 
 
 def dropped_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -106,7 +106,7 @@ def dropped_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     complete = complete_condition(df, _rate_columns(df, spec))
     excluded = _excluded_condition(df, spec)
     reason = F.when(~complete, "incomplete").otherwise("excluded_name")
-    return df.where(~complete | excluded).select(reason.alias("reason"), *[_q(c) for c in df.columns])
+    return df.where(~complete | excluded).select(reason.alias("reason"), *[raw_col(c) for c in df.columns])
 
 
 def stage_counts(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
@@ -117,12 +117,12 @@ def stage_counts(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
     kept = complete & ~_excluded_condition(df, spec)
     sentinel = reduce(
         lambda a, b: a | b,
-        [_q(found[f.name]).isin(list(f.sentinels)) for f in spec.sentinel_fields if f.name in found],
+        [raw_col(found[f.name]).isin(list(f.sentinels)) for f in spec.sentinel_fields if f.name in found],
         F.lit(False),
     )
     flags = [flag for _, flag in _bad_value_flags(df, spec, skip_sentinels=True)]
     bad = reduce(lambda a, b: a | b, flags, F.lit(False))
-    name = _q(found["Player_name"])
+    name = raw_col(found["Player_name"])
     return df.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(complete, 1)).alias("complete_rows"),
@@ -140,15 +140,15 @@ def column_profile(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
     types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
-        col = _q(c).cast("string")
+        col = raw_col(c).cast("string")
         is_dash = col == F.lit("--")
         is_nan = F.lower(col) == F.lit("nan")
         padded = col.isNotNull() & (F.length(col) != F.length(F.regexp_replace(col, r"^\s+|\s+$", "")))
         bad = F.lit(False) if kinds[c] == "string" else (
-            fails_cast(_q(c), kinds[c], types[c]) & ~is_dash & ~is_nan
+            fails_cast(raw_col(c), kinds[c], types[c]) & ~is_dash & ~is_nan
         )
         aggs += [
-            F.count(F.when(_q(c).isNull(), 1)).alias(f"n{i}"),
+            F.count(F.when(raw_col(c).isNull(), 1)).alias(f"n{i}"),
             F.count(F.when(is_dash, 1)).alias(f"d{i}"),
             F.count(F.when(is_nan, 1)).alias(f"a{i}"),
             F.count(F.when(padded, 1)).alias(f"p{i}"),
@@ -222,7 +222,7 @@ def delivery_summary(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
     """One row per delivered file: rows, rows kept by cleaning, arrival span, seasons."""
     df = trim_headers(raw)
     found = resolve_columns(df.columns, spec)
-    year = _q(found["Year"]) if "Year" in found else F.lit(None).cast("string")
+    year = raw_col(found["Year"]) if "Year" in found else F.lit(None).cast("string")
     keep = raw_keep_condition(df, spec)
     agg = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -243,7 +243,7 @@ def repeated_rows(raw: DataFrame, feed: str) -> DataFrame:
     Identical rows carry the same source_file, so grouping by every column (map-side
     combined) and then by file counts both figures without comparing rows pairwise.
     """
-    copies = raw.groupBy(*[_q(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("n"))
+    copies = raw.groupBy(*[raw_col(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("n"))
     repeated = copies.where(F.col("n") > 1)
     return repeated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_groups"),
@@ -255,7 +255,7 @@ def late_rows(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
     """Per season: rows arriving on or after 1 January (UTC) of the following year."""
     df = trim_headers(raw)
     found = resolve_columns(df.columns, spec)
-    season = parse_strict_int_text(_q(found["Year"]))
+    season = parse_strict_int_text(raw_col(found["Year"]))
     with_season = df.select(season.alias("season"), "source_file", "ingested_at").where(F.col("season").isNotNull())
     cutoff = F.unix_seconds(F.make_timestamp(F.col("season") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
     arrived = F.unix_seconds(F.col("ingested_at"))
