@@ -9,21 +9,21 @@ sorted by one task. Instead:
 2. Sort within partitions and write a reliable checkpoint to the shared checkpoint folder.
    This freezes the partition contents and their order, so recomputation after a lost
    executor reads the same rows in the same order, and the lineage back to the raw input is
-   cut.
+   cut. (The tagged input is checkpointed too, so the tiebreak never changes on a retry.)
 3. Count rows per partition (one number per partition reaches the driver) and turn the counts
    into offsets.
 4. id = offset of the partition + position inside it. Partition index and position come from
    ``spark_partition_id()`` and ``monotonically_increasing_id()`` over the checkpoint scan, so
    the last step is a narrow projection with no further shuffle.
 
-The input is evaluated once: it is persisted while the range sampler and the shuffle read it.
+The input is evaluated once, into the first checkpoint; both checkpoints live in the shared
+folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,15 +67,13 @@ def number_partitions(df: DataFrame, order_by: Sequence[str | Column], partition
     ensure_checkpoint_dir(spark)
     n = partitions or range_partitions(df)
     keys = _sort_columns(order_by) + [F.col(_TIEBREAK).asc()]
-    # The range partitioner samples its input in separate jobs before the shuffle reads it
-    # again; keeping the tagged rows in memory and on local disk meanwhile evaluates the
-    # input (and the tiebreak) once. They are released as soon as the checkpoint is written.
-    tagged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = tagged.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
-        return ranged.checkpoint(eager=True)
-    finally:
-        tagged.unpersist()
+    # The tiebreak is frozen with the rows in a reliable checkpoint first. The range
+    # partitioner then samples, and the shuffle reads, the same stored rows: the input is
+    # evaluated once, and a map task retried after a lost executor sees exactly the rows and
+    # tiebreaks of its first attempt, so no row can move between range partitions.
+    tagged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = tagged.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+    return ranged.checkpoint(eager=True)
 
 
 def with_sequential_id(
