@@ -280,26 +280,32 @@ def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def stage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts through each cleaning stage of both feeds."""
     return reduce(DataFrame.unionByName, [stage_counts(_raw(spark, source_dir, f), s, f) for f, s in FEEDS])
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL, --, NaN, padded and malformed cells per raw column of both feeds."""
     return reduce(DataFrame.unionByName, [column_profile(_raw(spark, source_dir, f), s, f) for f, s in FEEDS])
 
 
 def raw_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw headers of both feeds against the required columns (keep, moved, extra, missing, collision)."""
     feeds = {f: read_table(spark, source_dir, RAW_TABLES[f], parallel=False) for f, _ in FEEDS}
     return check_headers(spark, feeds)
 
 
 def file_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered file: rows, rows kept by cleaning, arrival span, seasons, correction flag."""
     return reduce(DataFrame.unionByName, [delivery_summary(_raw(spark, source_dir, f), s, f) for f, s in FEEDS])
 
 
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of exactly repeated raw lines and their extra copies per delivered file."""
     return reduce(DataFrame.unionByName, [repeated_rows(_raw(spark, source_dir, f), f) for f, _ in FEEDS])
 
 
 def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and season, rows and files that arrived after the season was over."""
     return reduce(DataFrame.unionByName, [late_rows(_raw(spark, source_dir, f), s, f) for f, s in FEEDS])
 

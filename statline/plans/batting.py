@@ -231,60 +231,75 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
 
 
 def career_batting_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career batting totals per player key, with rates computed from the totals."""
     return career_totals(hitting_lines(spark, source_dir))
 
 
 def season_batting_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten home-run lines of every season, ties kept."""
     return season_leaders(hitting_lines(spark, source_dir))
 
 
 def qualified_ops_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season OPS leaders (computed from counts) among lines with 300+ at-bats, top 25 with ties."""
     return qualified_leaders(hitting_lines(spark, source_dir))
 
 
 def position_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, players, at-bats, hits, home runs and average by season and position."""
     return position_summary(hitting_lines(spark, source_dir))
 
 
 def league_season_batting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League-wide batting totals and rates of every season."""
     return league_batting(hitting_lines(spark, source_dir))
 
 
 def player_ops_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hitter's OPS change from the previous season they played."""
     return ops_change(hitting_lines(spark, source_dir))
 
 
 def rolling_three_season_ops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-season rolling OPS per hitter, pooled from counts."""
     return rolling_ops(hitting_lines(spark, source_dir))
 
 
 def ops_percentile_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent rank of each regular hitter-season's OPS within its season."""
     return ops_percentiles(hitting_lines(spark, source_dir))
 
 
 def ops_outlier_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular hitter-seasons more than three standard deviations from their season's mean OPS."""
     return ops_outliers(hitting_lines(spark, source_dir))
 
 
 def home_run_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batting lines counted by decade and five-home-run band."""
     return home_run_bands(hitting_lines(spark, source_dir))
 
 
 def stolen_base_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career stolen-base success rate where caught stealing was recorded (20+ attempts)."""
     return stolen_base_rates(hitting_lines(spark, source_dir))
 
 
 def position_decade_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, at-bats and home runs by decade and position, with decade subtotals and a grand total."""
     return decade_position_rollup(hitting_lines(spark, source_dir))
 
 
 def approx_distinct_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct hitters per season."""
     return approx_players(hitting_lines(spark, source_dir))
 
 
 def approx_ops_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate per-season OPS quantiles of regular hitters from a mergeable sketch."""
     return approx_quantiles(hitting_lines(spark, source_dir))
 
 
 def season_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible, seeded one-percent sample of season lines."""
     return sample_lines(hitting_lines(spark, source_dir))

@@ -83,4 +83,5 @@ def extract_pitching_archives(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def archive_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered archive: readable, members, data lines per statistics member, header check."""
     return inventory(read_table(spark, source_dir, "stat_archives", parallel=False))

@@ -99,16 +99,20 @@ def frequent_keys(names: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def two_way_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player-seasons present in both feeds, with both sides summarised."""
     return two_way(hitting_lines(spark, source_dir), pitching_lines(spark, source_dir))
 
 
 def player_season_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player key's first and last season, seasons per feed and gaps."""
     return season_span(hitting_lines(spark, source_dir), pitching_lines(spark, source_dir))
 
 
 def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player keys delivered under two or more exact spellings."""
     return spelling_variants(raw_names(spark, source_dir))
 
 
 def approx_frequent_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player keys holding more than one percent of all named raw rows."""
     return frequent_keys(raw_names(spark, source_dir))

@@ -158,23 +158,28 @@ def corrections(line_rows: DataFrame, key=HITTING_LINE_KEY, values=VERSION_COLUM
 
 
 def hitting_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned hitting rows whose reported OBP, SLG or OPS disagree with their counts."""
     return hitting_rates(cleaned_rows_numbered(spark, source_dir, HITTING))
 
 
 def pitching_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned pitching rows whose reported ERA or WHIP disagree with their counts."""
     return pitching_rates(cleaned_rows_numbered(spark, source_dir, PITCHING))
 
 
 def db_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hitting lines the database master table holds more than once, with their ids."""
     return duplicate_lines(read_table(spark, source_dir, "hitting_db_rows"))
 
 
 def master_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This run's master hitting lines against the database table, line by line."""
     run = run_master_lines(read_table(spark, source_dir, "batting_raw"))
     return load_diff(run, read_table(spark, source_dir, "hitting_db_rows"))
 
 
 def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns each hitting correction re-delivery changed against the earlier delivery."""
     return corrections(hitting_lines_from_raw(read_table(spark, source_dir, "batting_raw")))
 
 
