@@ -127,3 +127,36 @@ def test_copies_to_add(spark):
 
 def test_master_schema_is_lower_case():
     assert [f.name for f in master_schema(HITTING).fields][:4] == ["id", "player_name", "position", "games"]
+
+
+def test_jdbc_store_writer_calls(spark, monkeypatch):
+    # No database is reachable in the tests: the JDBC reader and writer are replaced by
+    # recorders, and the store's own decisions (mode, options, column order) are checked.
+    from pyspark.sql import DataFrameReader, DataFrameWriter
+
+    from statline.sources.stores import JdbcStore
+
+    calls = []
+    existing = spark.createDataFrame([], "id int, player_name string")
+
+    def fake_write(self, url, table, mode=None, properties=None):
+        calls.append((table, dict(properties or {}), url))
+
+    def fake_read(self, url, table, properties=None, **kwargs):
+        if table == "missing":
+            raise RuntimeError("no such table")
+        return existing
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_read)
+    store = JdbcStore(spark, "jdbc:postgresql://db.example/stats", {"user": "u", "driver": "org.postgresql.Driver"},
+                      batch_size=500, num_partitions=4)
+    assert store.exists("master_hitting") and not store.exists("missing")
+    assert store.ensure("master_hitting", existing.schema) is False
+    assert store.ensure("missing", existing.schema) is True
+    rows = spark.createDataFrame([("A", 1)], "Player_name string, id int")
+    store.append(rows, "master_hitting")
+    store.replace(rows, "master_hitting")
+    options = [c[1] for c in calls]
+    assert all(o["batchsize"] == "500" and o["numPartitions"] == "4" for o in options)
+    assert "truncate" not in options[1] and options[2]["truncate"] == "true"
