@@ -135,9 +135,19 @@ def pitching_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_pitching_lines(pitching_lines_from_raw(read_table(spark, source_dir, "pitching_raw")))
 
 
+def by_season(lines: DataFrame) -> DataFrame:
+    """Rows grouped by season before a season-partitioned write.
+
+    The rebalance hint lets adaptive execution gather each season into few tasks, splitting a
+    season too big for one task and merging small ones, so the table gets a few files per
+    season instead of one per task and season.
+    """
+    return lines.hint("rebalance", "season")
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write season lines as a table partitioned by season (replacing it)."""
-    lines.write.mode("overwrite").partitionBy("season").parquet(path)
+    by_season(lines).write.mode("overwrite").partitionBy("season").parquet(path)
 
 
 def merge_lines(spark: SparkSession, path: str, new_rows: DataFrame, kind: str = "hitting") -> None:
@@ -156,7 +166,7 @@ def merge_lines(spark: SparkSession, path: str, new_rows: DataFrame, kind: str =
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy("season").parquet(path)
+        by_season(merged).write.mode("overwrite").partitionBy("season").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
