@@ -98,7 +98,10 @@ def publish_feed(
     if "query" in outputs:
         writes["query"] = lambda: write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
     if quarantine:
-        writes["quarantine"] = lambda: write_parquet(quarantined(raw, spec), f"{base}/{spec.name}_quarantine")
+        # Few rows from every input split: rebalance so they land in a handful of files.
+        writes["quarantine"] = lambda: write_parquet(
+            quarantined(raw, spec).hint("rebalance"), f"{base}/{spec.name}_quarantine"
+        )
     run_concurrently(list(writes.values()))
     rows = published.count()  # Parquet footers only
     return FeedOutputs(spec, root, rows, ("parquet", *[w for w in writes if w != "quarantine"]))
