@@ -17,8 +17,7 @@ from ..baseball import SPECS
 from ..sources.files import register_views
 from ..sources.stores import TableStore
 from .extract import extract_feed, report_unreadable
-from .load import load
-from .publish import PUBLISHED_DATASETS
+from .load import PUBLISHED_DATASETS, load
 from .transform import transform
 
 log = logging.getLogger(__name__)

@@ -8,12 +8,9 @@ from ..baseball import HITTING, PITCHING, RAW_TABLES
 from ..session import new_run_folder, read_table
 from ..sources.files import read_csv, register_views, write_csv
 from ..spec import DatasetSpec
+from .load import PUBLISHED_DATASETS
 from .transform import cleaned_rows_numbered, publish_feed, transform
 
-PUBLISHED_DATASETS = (
-    HITTING.master_table, PITCHING.master_table, HITTING.parquet_table,
-    PITCHING.parquet_table, HITTING.query_table, PITCHING.query_table,
-)
 VIEW_SCHEMA = "view_name string, ok boolean, row_count bigint"
 
 
