@@ -31,7 +31,7 @@ PITCHING_LINE_COLUMNS_DB = (
 )
 
 
-def _checks(rows: DataFrame, checks: list[tuple[str, Column, Column]], tolerance: float) -> DataFrame:
+def _failed_checks(rows: DataFrame, checks: list[tuple[str, Column, Column]], tolerance: float) -> DataFrame:
     """One row per failed check: id, Player_name, Year, check, reported, expected, diff."""
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), reported.cast("double").alias("reported"),
@@ -48,7 +48,7 @@ def _checks(rows: DataFrame, checks: list[tuple[str, Column, Column]], tolerance
 def hitting_rates(cleaned: DataFrame, tolerance: float = 0.0015) -> DataFrame:
     ab, h, bb = c("AB"), c("Hits"), c("Walks")
     tb = h + c("Double_baseman") + 2 * c("Third_baseman") + 3 * c("Home_run")
-    return _checks(cleaned, [
+    return _failed_checks(cleaned, [
         ("obp", c("OBP"), F.when(ab + bb > 0, ratio(h + bb, ab + bb))),
         ("slg", c("SP"), F.when(ab > 0, ratio(tb, ab))),
         ("ops", c("OPS"), c("OBP") + c("SP")),
@@ -58,7 +58,7 @@ def hitting_rates(cleaned: DataFrame, tolerance: float = 0.0015) -> DataFrame:
 def pitching_rates(cleaned: DataFrame, tolerance: float = 0.006) -> DataFrame:
     outs = outs_from_innings_value(c("Innings_Pitched"))
     usable = F.when(outs > 0, outs)
-    return _checks(cleaned, [
+    return _failed_checks(cleaned, [
         ("era", c("Earned_run_Average"), ratio(27 * c("Earned_run"), usable)),
         ("whip", c("WHIP"), ratio(3 * (c("Base_on_balls") + c("Hit")), usable)),
     ], tolerance)
