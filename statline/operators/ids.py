@@ -9,14 +9,16 @@ sorted by one task. Instead:
 2. Sort within partitions and write a reliable checkpoint to the shared checkpoint folder.
    This freezes the partition contents and their order, so recomputation after a lost
    executor reads the same rows in the same order, and the lineage back to the raw input is
-   cut. (The tagged input is checkpointed too, so the tiebreak never changes on a retry.)
+   cut. (Input that comes out of a shuffle is checkpointed with its tiebreak first, so the
+   tiebreak never changes on a retry.)
 3. Count rows per partition (one number per partition reaches the driver) and turn the counts
    into offsets.
 4. id = offset of the partition + position inside it. Partition index and position come from
    ``spark_partition_id()`` and ``monotonically_increasing_id()`` over the checkpoint scan, so
    the last step is a narrow projection with no further shuffle.
 
-The input is evaluated once, into the first checkpoint; both checkpoints live in the shared
+Input read straight from files is evaluated twice (range sampling, then the shuffle); input
+behind a shuffle is evaluated once, into its own checkpoint. Checkpoints live in the shared
 folder named by ``spark.checkpoint.dir``.
 """
 
@@ -67,15 +69,26 @@ def number_partitions(df: DataFrame, order_by: Sequence[str | Column], partition
     ensure_checkpoint_dir(spark)
     n = partitions or range_partitions(df)
     keys = _sort_columns(order_by) + [F.col(_TIEBREAK).asc()]
-    # The tiebreak is frozen with the rows in a reliable checkpoint first. The range
-    # partitioner then samples, and the shuffle reads, the same stored rows: the input is
-    # evaluated once, and a map task retried after a lost executor sees exactly the rows and
-    # tiebreaks of its first attempt, so no row can move between range partitions.
-    tagged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
+    if reads_shuffled_rows(df):
+        # Rows behind a shuffle may reach a retried task in another order, which would change
+        # their tiebreaks. Freeze them first: the range partitioner then samples, and the
+        # shuffle reads, the same stored rows, and a retried map task sees exactly the rows
+        # and tiebreaks of its first attempt, so no row can move between range partitions.
+        # Rows straight from file splits get the same tiebreaks on every attempt and skip this.
+        tagged = tagged.checkpoint(eager=True)
     ranged = tagged.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
     return ranged.checkpoint(eager=True)
 
 
+def reads_shuffled_rows(df: DataFrame) -> bool:
+    """True when the plan of ``df`` contains a shuffle (its rows' order is not reproducible)."""
+    try:
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    except Exception:
+        return True
+
+
 def with_sequential_id(
     df: DataFrame,
     order_by: Sequence[str | Column],
