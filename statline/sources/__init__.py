@@ -1,0 +1 @@
+"""Readers and writers: CSV, Parquet, SQL views, ZIP archives and target table stores."""
