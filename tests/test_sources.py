@@ -160,3 +160,30 @@ def test_jdbc_store_writer_calls(spark, monkeypatch):
     options = [c[1] for c in calls]
     assert all(o["batchsize"] == "500" and o["numPartitions"] == "4" for o in options)
     assert "truncate" not in options[1] and options[2]["truncate"] == "true"
+
+
+def test_load_reports_a_failing_table_and_loads_the_rest(spark, tmp_path):
+    from statline.plans.load import load
+    from statline.plans.transform import publish_feed
+
+    class FailingStore(ParquetStore):
+        def append(self, df, table):
+            if table == "master_pitching":
+                raise RuntimeError("connection refused")  # made up for the test
+            super().append(df, table)
+
+    raw_h = spark.createDataFrame(
+        [("A One", "C", "10", "30", "1", "5", "1", "0", "0", "2", "3", "4", "0", "1", "0.2", "0.3", "0.5", "2001")],
+        [f.source for f in HITTING.fields])
+    raw_p = spark.createDataFrame(
+        [("P One", "1", "2", "3.00", "4", "5", "6", "7", "8", "9", "10.1", "11", "12", "13", "14", "15", "16", "17", "1.10", "0.250", "2003")],
+        [f.source for f in PITCHING.fields])
+    root = str(tmp_path / "published")
+    publish_feed(raw_h, HITTING, root)
+    publish_feed(raw_p, PITCHING, root)
+    store = FailingStore(spark, str(tmp_path / "db"))
+    results = {r.table_name: r for r in load(spark, root, store)}
+    assert not results["master_pitching"].ok and "connection refused" in results["master_pitching"].error
+    assert results["master_hitting"].ok and results["master_hitting"].rows_after == 1
+    assert results["query_hitting"].ok and results["query_pitching"].ok
+    assert results["query_pitching"].mode == "overwrite" and results["master_hitting"].mode == "append"
