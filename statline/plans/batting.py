@@ -75,6 +75,7 @@ def qualified_leaders(lines: DataFrame, min_ab: int = 300, k: int = 25) -> DataF
 
 
 def position_summary(lines: DataFrame) -> DataFrame:
+    """Lines, players, at-bats, hits, home runs and average by season and position."""
     agg = lines.groupBy("season", "position").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("player_key").alias("players"),
@@ -84,6 +85,7 @@ def position_summary(lines: DataFrame) -> DataFrame:
 
 
 def league_batting(lines: DataFrame) -> DataFrame:
+    """League-wide batting totals of every season, with rates from the sums."""
     sums = ["ab", "hits", "doubles", "triples", "home_runs", "walks", "strikeouts"]
     agg = lines.groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -131,6 +133,7 @@ def rolling_ops(lines: DataFrame) -> DataFrame:
 
 
 def regular_seasons(lines: DataFrame, min_ab: int = 100) -> DataFrame:
+    """Player-seasons with at least ``min_ab`` at-bats, with OPS from counts."""
     return player_seasons(lines).where(c("ab") >= min_ab).select("player_key", "season", "ab", "ops")
 
 
@@ -168,6 +171,7 @@ def ops_outliers(lines: DataFrame, min_ab: int = 100, threshold: float = 3.0) ->
 
 
 def home_run_bands(lines: DataFrame) -> DataFrame:
+    """Lines by decade and five-home-run band (50 and more in one band)."""
     hr = lines.where(c("home_runs").isNotNull())
     binned = hr.select(
         (F.floor(c("season") / 10) * 10).cast("int").alias("decade"),
@@ -177,6 +181,7 @@ def home_run_bands(lines: DataFrame) -> DataFrame:
 
 
 def stolen_base_rates(lines: DataFrame, min_attempts: int = 20) -> DataFrame:
+    """Career stolen-base success where caught stealing was recorded, ``min_attempts``+."""
     recorded = lines.where(c("stolen_bases").isNotNull() & c("caught_stealing").isNotNull())
     agg = recorded.groupBy("player_key").agg(
         F.sum("stolen_bases").cast("bigint").alias("stolen_bases"),
