@@ -53,9 +53,10 @@ def range_partitions(df: DataFrame) -> int:
     """How many range partitions to sort ``df`` in.
 
     About 256 MB each by the optimizer's size estimate of ``df`` (read from plan statistics,
-    so nothing runs), and never fewer than ``spark.sql.shuffle.partitions``.
+    so nothing runs), and never fewer than the cluster's cores (default parallelism), so
+    every core sorts a share and small inputs are not cut into hundreds of tiny tasks.
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floor = max(1, df.sparkSession.sparkContext.defaultParallelism)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
