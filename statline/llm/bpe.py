@@ -44,21 +44,27 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int], list[tuple[bytes, bytes]]]:
+    """Ids of the tokens' bytes, ids of the special tokens, and the merge rules in their order."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens") or []}
+    ids = {
+        bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special
+    }
+    merges = []
+    for rule in spec["model"]["merges"]:
+        a, b = rule.split(" ") if isinstance(rule, str) else rule
+        merges.append((bytes(map(byte_of.__getitem__, a)), bytes(map(byte_of.__getitem__, b))))
+    return ids, special, merges
+
+
 class BytePairEncoder:
     """One vocabulary with its merge rules. Ids travel as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        ids = {
-            bytes(map(byte_of.__getitem__, token)): i
-            for token, i in spec["model"]["vocab"].items()
-            if all(letter in byte_of for letter in token)
-        }
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
-        for content in self.special:
-            ids.pop(content.encode(), None)
+        ids, self.special, merges = read_vocabulary(path)
         self.size = 1 + max([*ids.values(), *self.special.values()])
         self.tokens: list[bytes] = [b""] * self.size
         for token, i in ids.items():
@@ -72,8 +78,7 @@ class BytePairEncoder:
         self.right = np.full(self.size, -1)
         self.rank = np.full(self.size, -1)
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, rule in enumerate(spec["model"]["merges"]):
-            a, b = (bytes(map(byte_of.__getitem__, s)) for s in (rule.split(" ") if isinstance(rule, str) else rule))
+        for rank, (a, b) in enumerate(merges):
             whole = ids[a + b]
             self.merges[ids[a], ids[b]] = (rank, whole)
             if self.rank[whole] < 0:

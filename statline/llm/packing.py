@@ -10,19 +10,42 @@ at every size, and no task ever holds more than one group.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from statline.llm.bpe import encode
+from statline.llm.bpe import WORDS, read_vocabulary
+from statline.llm.columns import attach, texts
 
 #: Pieces dealt into one packing group on average.
 GROUP_ROWS = 4096
 
 
+@cache
+def _tokenizer(path: str) -> tiktoken.Encoding:
+    ids, special, _ = read_vocabulary(path)
+    return tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ids, special_tokens=special)
+
+
+def _encode(vocabulary: str, text: str):
+    """Packed token ids of whole texts; the tokenizer library is several times faster here than ``bpe``."""
+
+    def start():
+        tokenizer = _tokenizer(vocabulary)
+
+        def ids(value: str) -> bytes:
+            return tokenizer.encode_to_numpy(value, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+        return lambda batch: [pa.array([ids(value) for value in texts(batch, text)], pa.binary())]
+
+    return start
+
+
 def token_pieces(
     df: DataFrame, vocabulary: str, capacity: int = 2048, keys: tuple[str, ...] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
@@ -32,7 +55,7 @@ def token_pieces(
     and ids (packed little-endian unsigned 32-bit integers). The first piece of a cut document
     may be shorter, all others are full. NULL and empty texts give one piece with id 0 alone.
     """
-    ids = encode(df.select(*keys, text), vocabulary, text=text, ids="ids").select(
+    ids = attach(df.select(*keys, text), "ids binary", _encode(vocabulary, text)).select(
         *keys, F.concat("ids", F.unhex(F.lit("00000000"))).alias("ids")
     )
     total = "octet_length(ids) div 4"
