@@ -31,6 +31,11 @@ def _has_non_ascii(text: Column) -> Column:
     return F.length(text) != F.octet_length(text)
 
 
+def strip_outer(name: Column) -> Column:
+    """Remove outer white space of any kind, as ``player_key`` does."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def player_key(name: Column) -> Column:
     """NFC, outer white space removed, inner runs collapsed to one space, lower case."""
     composed = F.when(_has_non_ascii(name), nfc(name)).otherwise(name)

@@ -46,8 +46,7 @@ def parse_double(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """Text to int: decimal read, truncated toward zero, NULL outside the int range."""
-    d = parse_double(c)
-    return F.when((d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0)), d.cast("int"))
+    return F.when(_only_number_chars(c), c.try_cast("double").try_cast("int"))
 
 
 def parse_strict_int_text(c: Column) -> Column:

@@ -20,11 +20,11 @@ def batting_avg(hits: Column, ab: Column) -> Column:
 
 def on_base(hits: Column, walks: Column, ab: Column) -> Column:
     """(hits + walks) / (ab + walks)."""
-    return ratio(hits + walks, ab + walks)
+    return ratio(hits.cast("bigint") + walks, ab.cast("bigint") + walks)
 
 
 def total_bases(hits: Column, doubles: Column, triples: Column, home_runs: Column) -> Column:
-    return hits + doubles + 2 * triples + 3 * home_runs
+    return hits.cast("bigint") + doubles + 2 * triples.cast("bigint") + 3 * home_runs.cast("bigint")
 
 
 def slugging(hits: Column, doubles: Column, triples: Column, home_runs: Column, ab: Column) -> Column:
@@ -39,16 +39,16 @@ def ops(hits, walks, doubles, triples, home_runs, ab) -> Column:
 
 def era(earned_runs: Column, outs: Column) -> Column:
     """Earned runs per nine innings: 27 * earned_runs / outs."""
-    return ratio(27 * earned_runs, outs)
+    return ratio(27 * earned_runs.cast("bigint"), outs)
 
 
 def whip(walks: Column, hits: Column, outs: Column) -> Column:
     """Walks plus hits per inning: 3 * (walks + hits) / outs."""
-    return ratio(3 * (walks + hits), outs)
+    return ratio(3 * (walks.cast("bigint") + hits), outs)
 
 
 def per_nine(count: Column, outs: Column) -> Column:
-    return ratio(27 * count, outs)
+    return ratio(27 * count.cast("bigint"), outs)
 
 
 def outs_from_innings_text(innings: Column) -> Column:

@@ -1,51 +1,25 @@
-"""Top-k per group with ties kept, without sending a whole group to one task.
+"""Top-k per group with ties kept: rank = 1 + rows of the group with a strictly better value.
 
-rank = 1 + (number of rows of the group with a strictly better value), keep rank <= k.
-
-A plain ``rank().over(Window.partitionBy(group))`` sorts each group in one task; one season
-or one hot key holding a third of all rows would then sit on a single executor. Instead the
-rows are spread over (group, salt) sub-groups, each sub-group keeps its own top k with ties,
-and the final rank runs over those candidates only. This is exact: a row whose global rank
-is at most k has at most k-1 strictly better rows in the whole group, hence also in its
-sub-group, so it survives the first step; and every row better than it survives too, so its
-rank among the candidates equals its global rank.
+Spark recognises the filter on ``rank()`` and cuts every group to its best rows inside each
+task before the shuffle, so a hot group reaches its final task as a few rows per input task.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 64
-
 
 def top_k_with_ties(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    k: int,
-    descending: bool = True,
-    salt_columns: Sequence[str] | None = None,
-    salts: int = DEFAULT_SALTS,
-    rank_name: str = "rank",
+    df: DataFrame, groups: Sequence[str], value: str, k: int, descending: bool = True, rank_name: str = "rank"
 ) -> DataFrame:
     """Rows whose rank within their group is at most ``k``; adds an int ``rank`` column.
 
-    Rows with a NULL value are not ranked. ``salt_columns`` (default: all columns) decide the
-    sub-group of a row through a hash, so the result does not depend on input order.
+    Rows with a NULL value are not ranked. Without ``groups`` the whole table is one group.
     """
-    ordered: Column = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = df.where(F.col(value).isNotNull())
-    salt_cols = list(salt_columns) if salt_columns else list(df.columns)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
-    salted = ranked.withColumn("__salt", salt)
-    local = Window.partitionBy(*[F.col(g) for g in groups], F.col("__salt")).orderBy(ordered)
-    candidates = salted.withColumn("__local", F.rank().over(local)).where(F.col("__local") <= k)
-    final = Window.partitionBy(*[F.col(g) for g in groups]).orderBy(ordered) if groups else Window.orderBy(ordered)
-    return (
-        candidates.withColumn(rank_name, F.rank().over(final).cast("int"))
-        .where(F.col(rank_name) <= k)
-        .drop("__salt", "__local")
-    )
+    ordered = F.col(value).desc() if descending else F.col(value).asc()
+    window = Window.partitionBy(*groups).orderBy(ordered)
+    ranked = df.where(F.col(value).isNotNull()).withColumn(rank_name, F.rank().over(window))
+    return ranked.where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int"))

@@ -257,7 +257,7 @@ def late_rows(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
     found = resolve_columns(df.columns, spec)
     season = parse_strict_int_text(raw_col(found["Year"]))
     with_season = df.select(season.alias("season"), "source_file", "ingested_at").where(F.col("season").isNotNull())
-    cutoff = F.unix_seconds(F.make_timestamp(F.col("season") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    cutoff = F.when(F.col("season").between(0, 9998), F.unix_seconds(F.make_timestamp(F.col("season") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))))
     arrived = F.unix_seconds(F.col("ingested_at"))
     late = arrived >= cutoff
     agg = with_season.groupBy("season").agg(

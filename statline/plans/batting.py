@@ -3,7 +3,7 @@
 All of these start from season lines (one current row per line) and aggregate with built-in
 functions. Per-player windows run only after aggregating to one row per player season, so
 a common name holding many lines never makes a large window partition; per-season rankings
-go through the salted top-k operator.
+go through the top-k operator.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def player_seasons(lines: DataFrame) -> DataFrame:
 
 def season_leaders(lines: DataFrame, k: int = 10) -> DataFrame:
     """Top k home-run lines of every season, ties kept."""
-    ranked = top_k_with_ties(lines, ["season"], "home_runs", k, salt_columns=HITTING_LINE_KEY)
+    ranked = top_k_with_ties(lines, ["season"], "home_runs", k)
     return ranked.select("season", "rank", "player_key", "position", "games", "ab", "home_runs")
 
 
@@ -70,7 +70,7 @@ def qualified_leaders(lines: DataFrame, min_ab: int = 300, k: int = 25) -> DataF
     scored = qualified.withColumn(
         "ops", ops(c("hits"), c("walks"), c("doubles"), c("triples"), c("home_runs"), c("ab"))
     )
-    ranked = top_k_with_ties(scored, ["season"], "ops", k, salt_columns=HITTING_LINE_KEY)
+    ranked = top_k_with_ties(scored, ["season"], "ops", k)
     return ranked.select("season", "rank", "player_key", "position", "games", "ab", "ops")
 
 

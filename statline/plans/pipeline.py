@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..baseball import SPECS
-from ..sources.files import register_views
+from ..sources.files import read_csv, register_views
 from ..sources.stores import TableStore
 from .extract import extract_feed, report_unreadable
 from .load import PUBLISHED_DATASETS, load
@@ -46,21 +46,50 @@ def stage_raw(archives: DataFrame, root: str) -> dict[str, DataFrame]:
     return staged
 
 
-def run(spark: SparkSession, archives: DataFrame, root: str, store: TableStore, fail_at_end: bool = True) -> RunReport:
+def run(spark: SparkSession, archives: DataFrame, root: str, store: TableStore, modes: dict[str, str] | None = None, fail_at_end: bool = True) -> RunReport:
     """Archives to eight file outputs, six views and four target tables."""
     report = RunReport()
     report.unreadable_archives = report_unreadable(archives, f"{root.rstrip('/')}/_reports/unreadable_archives")
 
-    raws = stage_raw(archives, root)
-    files = transform(spark, raws, root).collect()
-    report.rows += [(r["output"], "file", r["row_count"]) for r in files]
+    return publish_and_load(spark, stage_raw(archives, root), root, store, report, modes, fail_at_end)
+
+
+def run_from_csv(
+    spark: SparkSession,
+    feeds: dict[str, str],
+    root: str,
+    store: TableStore,
+    modes: dict[str, str] | None = None,
+    fail_at_end: bool = True,
+) -> RunReport:
+    """Delivered CSV files (feed name to path) to the same outputs as ``run``."""
+    raws = {feed: read_csv(spark, path, infer=False) for feed, path in feeds.items()}
+    return publish_and_load(spark, raws, root, store, RunReport(), modes, fail_at_end)
+
+
+def publish_and_load(
+    spark: SparkSession,
+    raws: dict[str, DataFrame],
+    root: str,
+    store: TableStore,
+    report: RunReport,
+    modes: dict[str, str] | None,
+    fail_at_end: bool,
+) -> RunReport:
+    """Write the files, register the views and load the tables; every output is tried."""
+    for feed, raw in raws.items():
+        try:
+            files = transform(spark, {feed: raw}, root).collect()
+            report.rows += [(r["output"], "file", r["row_count"]) for r in files]
+        except Exception as exc:  # the other feed, the views and the tables still get their turn
+            report.failures.append(f"files of {feed}: {str(exc).splitlines()[0]}")
 
     for view in register_views(spark, root, PUBLISHED_DATASETS):
         report.rows.append((view.view_name, "view", view.row_count))
         if not view.ok:
             report.failures.append(f"view {view.view_name}: {view.error}")
 
-    for result in load(spark, root, store):
+    for result in load(spark, root, store, modes=modes):
         report.rows.append((f"db.{result.table_name}", "database", result.rows_after))
         if not result.ok:
             report.failures.append(f"table {result.table_name}: {result.error}")

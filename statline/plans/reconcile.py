@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..baseball import HITTING, PITCHING
+from ..functions.names import strip_outer
 from ..functions.rates import outs_from_innings_value, ratio
 from ..operators.cleaning import clean_rows
 from ..session import read_table
@@ -46,8 +47,11 @@ def _failed_checks(rows: DataFrame, checks: list[tuple[str, Column, Column]], to
 
 
 def hitting_rates(cleaned: DataFrame, tolerance: float = 0.0015) -> DataFrame:
-    ab, h, bb = c("AB"), c("Hits"), c("Walks")
-    tb = h + c("Double_baseman") + 2 * c("Third_baseman") + 3 * c("Home_run")
+    # Counts reach the int limit, their sums go beyond it.
+    ab, h, bb, doubles, triples, home_runs = (
+        c(x).cast("bigint") for x in ("AB", "Hits", "Walks", "Double_baseman", "Third_baseman", "Home_run")
+    )
+    tb = h + doubles + 2 * triples + 3 * home_runs
     return _failed_checks(cleaned, [
         ("obp", c("OBP"), F.when(ab + bb > 0, ratio(h + bb, ab + bb))),
         ("slg", c("SP"), F.when(ab > 0, ratio(tb, ab))),
@@ -59,8 +63,8 @@ def pitching_rates(cleaned: DataFrame, tolerance: float = 0.006) -> DataFrame:
     outs = outs_from_innings_value(c("Innings_Pitched"))
     usable = F.when(outs > 0, outs)
     return _failed_checks(cleaned, [
-        ("era", c("Earned_run_Average"), ratio(27 * c("Earned_run"), usable)),
-        ("whip", c("WHIP"), ratio(3 * (c("Base_on_balls") + c("Hit")), usable)),
+        ("era", c("Earned_run_Average"), ratio(27 * c("Earned_run").cast("bigint"), usable)),
+        ("whip", c("WHIP"), ratio(3 * (c("Base_on_balls").cast("bigint") + c("Hit")), usable)),
     ], tolerance)
 
 
@@ -70,13 +74,13 @@ def run_master_lines(raw: DataFrame, spec=HITTING) -> DataFrame:
     cols = [f.name for f in spec.required]
     out = rows.select(*[c(n) for n in cols])
     lowered = out.toDF(*[n.lower() for n in cols])
-    return lowered.withColumn("player_name", F.trim(c("player_name")))
+    return lowered.withColumn("player_name", strip_outer(c("player_name")))
 
 
 def line_copies(run_lines: DataFrame, db_rows: DataFrame, columns) -> DataFrame:
     """Copies of every line in this run and in the database, by one grouped union."""
     run = run_lines.select(*columns, F.lit(1).alias("r"), F.lit(0).alias("d"))
-    db = db_rows.select(F.trim(c("player_name")).alias("player_name"), *columns[1:], F.lit(0).alias("r"), F.lit(1).alias("d"))
+    db = db_rows.select(strip_outer(c("player_name")).alias("player_name"), *columns[1:], F.lit(0).alias("r"), F.lit(1).alias("d"))
     return run.unionByName(db).groupBy(*columns).agg(
         F.sum("r").cast("bigint").alias("run_copies"), F.sum("d").cast("bigint").alias("db_copies")
     )

@@ -163,12 +163,8 @@ def merge_lines(spark: SparkSession, path: str, new_rows: DataFrame, kind: str =
     touched = new_rows.select("season").distinct()
     old = existing.join(touched, "season", "left_semi").select(*new_rows.columns)
     merged = latest(old.unionByName(new_rows)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        by_season(merged).write.mode("overwrite").partitionBy("season").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = by_season(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("season").parquet(path)
 
 
 def _published(spark: SparkSession, lines: DataFrame, label: str, columns) -> DataFrame:

@@ -130,10 +130,10 @@ def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partit
     ])
     for out in published:
         spec = out.spec
-        report.append((spec.cleaned_table, "csv", out.rows))
-        report.append((spec.parquet_table, "parquet", out.rows))
-        report.append((spec.master_table, "parquet", out.rows))
-        report.append((spec.query_table, "parquet", out.rows))
+        written = spark.read.option("header", True).option("multiLine", True).csv(out.path(spec.cleaned_table))
+        report.append((spec.cleaned_table, "csv", written.count()))
+        for dataset in (spec.parquet_table, spec.master_table, spec.query_table):
+            report.append((dataset, "parquet", spark.read.parquet(out.path(dataset)).count()))
     order = {name: i for i, name in enumerate(
         ["hitting_cleaned", "pitching_cleaned", "hitting", "pitching",
          "master_hitting", "master_pitching", "query_hitting", "query_pitching"])}

@@ -2,18 +2,18 @@
 
 Input is a binary-file listing (``path``, ``modificationTime``, ``length``, ``content``), as
 ``spark.read.format("binaryFile")`` produces for a folder of archives. A ZIP cannot be split,
-so parallelism comes from the number of archives: the listing is hash-partitioned by path,
-and every task unpacks its archives one at a time inside ``mapInArrow``, streaming each CSV
-member and emitting bounded Arrow batches. Bound the input batches on large archives with
+so parallelism comes from the number of files; the archives' bytes are never shuffled. Every
+task unpacks its archives one at a time inside ``mapInArrow`` and emits bounded Arrow batches.
+An archive that cannot be read to its end, for whatever reason, gives no rows and is reported
+by the inventory. Bound the input batches on large archives with
 ``spark.sql.execution.arrow.maxBytesPerBatch``.
 
 Member text: UTF-8 with an optional byte-order mark, a header line, LF or CRLF line ends,
 commas and double-quote quoting. Headers become column names by lower-casing and joining
 runs of other characters with ``_`` (``At-bat`` gives ``at_bat``). Blank lines are skipped,
-short lines padded with NULLs, surplus fields dropped, empty fields read as NULL.
+lines of commas alone are rows of NULLs, short lines padded with NULLs, surplus fields dropped, empty fields read as NULL.
 
-The Python functions are built inside factories, so they ship to executors by value and
-need only the standard library and pyarrow there.
+The executors need this package, the standard library and pyarrow.
 """
 
 from __future__ import annotations
@@ -34,9 +34,31 @@ def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> Dat
     return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
-def _spread_archives(archives: DataFrame) -> DataFrame:
-    parts = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.select("path", "content").repartition(max(1, parts), "path")
+def _open_members(content: bytes, wanted) -> tuple[int, list[tuple[str, list[str], list[list[str]]]]]:
+    """Number of members, and name, header keys and data lines of each wanted CSV member.
+
+    Every member is read to its end, so that damage anywhere in the archive raises. Of several
+    members with one name, each is returned.
+    """
+    import csv
+    import io
+    import re
+    import sys
+    import zipfile
+
+    csv.field_size_limit(sys.maxsize)
+    found = []
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        members = archive.infolist()
+        for member in members:
+            data = archive.read(member)
+            if member.filename not in wanted:
+                continue
+            lines = csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))
+            header = [re.sub("[^0-9a-z]+", "_", h.lower()).strip("_") for h in next(lines, [])]
+            rows = [fields for fields in lines if len(fields) > 1 or (fields and fields[0].strip())]
+            found.append((member.filename, header, rows))
+    return len(members), found
 
 
 def _member_reader(member: str, columns: Sequence[str], batch_rows: int):
@@ -44,56 +66,23 @@ def _member_reader(member: str, columns: Sequence[str], batch_rows: int):
     wanted = list(columns)
 
     def read(batches):
-        import csv
-        import io
-        import re
-        import zipfile
-
         import pyarrow as pa
 
-        non_alnum = re.compile(r"[^0-9a-z]+")
-        names = ["archive"] + wanted
-        schema = pa.schema([(n, pa.string()) for n in names])
-        buffer = {n: [] for n in names}
-
-        def flush():
-            batch = pa.RecordBatch.from_pydict(buffer, schema=schema)
-            for n in names:
-                buffer[n] = []
-            return batch
-
+        schema = pa.schema([(n, pa.string()) for n in ["archive", *wanted]])
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-                    if member not in archive.namelist():
-                        continue
-                    # Verify every checksum first, so a damaged archive yields no rows at all.
-                    if archive.testzip() is not None:
-                        continue
-                except (zipfile.BadZipFile, EOFError, OSError, ValueError):
-                    continue  # listed by member_inventory as unreadable
-                text = io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
-                reader = csv.reader(text)
-                header = next(reader, None)
-                if header is None:
+                    _, members = _open_members(content.as_py(), {member})
+                except Exception:  # damaged, encrypted or not UTF-8: listed by member_inventory
                     continue
-                keys = [non_alnum.sub("_", h.lower()).strip("_") for h in header]
-                position = {k: j for j, k in reversed(list(enumerate(keys)))}
-                picks = [position.get(w) for w in wanted]
-                for fields in reader:
-                    if not fields or all(not f.strip() for f in fields):
-                        continue
-                    buffer["archive"].append(path)
-                    for w, j in zip(wanted, picks):
-                        value = fields[j] if j is not None and j < len(fields) else None
-                        buffer[w].append(value if value else None)
-                    if len(buffer["archive"]) >= batch_rows:
-                        yield flush()
-        if buffer["archive"]:
-            yield flush()
+                for _, header, rows in members:
+                    picks = [header.index(w) if w in header else None for w in wanted]
+                    for at in range(0, len(rows), batch_rows):
+                        part = rows[at : at + batch_rows]
+                        columns = [[path] * len(part)] + [
+                            [(f[j] or None) if j is not None and j < len(f) else None for f in part] for j in picks
+                        ]
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], schema=schema)
 
     return read
 
@@ -107,7 +96,7 @@ def extract_member(
     a column missing from a member's header is NULL.
     """
     schema = "archive string, " + ", ".join(f"`{c}` string" for c in columns)
-    return _spread_archives(archives).mapInArrow(_member_reader(member, columns, batch_rows), schema)
+    return archives.select("path", "content").mapInArrow(_member_reader(member, columns, batch_rows), schema)
 
 
 def _inventory_reader(members: dict[str, Sequence[str]]):
@@ -115,54 +104,28 @@ def _inventory_reader(members: dict[str, Sequence[str]]):
     required = {name: [c.lower() for c in cols] for name, cols in members.items()}
 
     def describe(batches):
-        import csv
-        import io
-        import re
-        import zipfile
-
         import pyarrow as pa
 
-        non_alnum = re.compile(r"[^0-9a-z]+")
-        cols = ["path", "readable", "members", "error", "member", "present", "data_rows", "header_ok"]
+        names = ["path", "readable", "members", "error", "member", "present", "data_rows", "header_ok"]
         types = [pa.string(), pa.bool_(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.bool_()]
-        schema = pa.schema(list(zip(cols, types)))
+        schema = pa.schema(list(zip(names, types)))
         for batch in batches:
-            out = {c: [] for c in cols}
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                rows, readable, count, error = [], True, None, None
+            out = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py()))
-                    names = archive.namelist()
-                    count = len(names)
-                    for member, need in required.items():
-                        if member not in names:
-                            rows.append((member, False, None, None))
-                            continue
-                        text = io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
-                        reader = csv.reader(text)
-                        header = next(reader, None) or []
-                        keys = {non_alnum.sub("_", h.strip().lower()).strip("_") for h in header}
-                        data = sum(1 for f in reader if f and any(x.strip() for x in f))
-                        rows.append((member, True, data, all(k in keys for k in need)))
-                    for name in names:
-                        if name not in required:
-                            archive.read(name)
-                except (zipfile.BadZipFile, EOFError, OSError, ValueError, csv.Error, KeyError) as exc:
-                    readable, count, error, rows = False, None, f"{type(exc).__name__}: {exc}", []
-                for member in required:
-                    found = [r for r in rows if r[0] == member]
-                    m, present, data, ok = found[0] if found else (member, None, None, None)
-                    out["path"].append(path)
-                    out["readable"].append(readable)
-                    out["members"].append(count)
-                    out["error"].append(error)
-                    out["member"].append(m)
-                    out["present"].append(present)
-                    out["data_rows"].append(data)
-                    out["header_ok"].append(ok)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    count, found = _open_members(content.as_py(), set(required))
+                except Exception as exc:  # any kind of damage makes the archive unreadable
+                    error = f"{type(exc).__name__}: {exc}"
+                    out += [(path, False, None, error, member, None, None, None) for member in required]
+                    continue
+                for member, need in required.items():
+                    own = [(header, rows) for name, header, rows in found if name == member]
+                    lines = sum(len(rows) for _, rows in own) if own else None
+                    header_ok = all(key in header for header, _ in own for key in need) if own else None
+                    out.append((path, True, count, None, member, bool(own), lines, header_ok))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in out], t) for i, t in enumerate(types)], schema=schema
+            )
 
     return describe
 
@@ -172,7 +135,7 @@ def member_inventory(archives: DataFrame, members: dict[str, Sequence[str]]) ->
 
     ``members`` maps a member name to the header keys it must carry.
     """
-    return _spread_archives(archives).mapInArrow(_inventory_reader(members), INVENTORY_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_inventory_reader(members), INVENTORY_SCHEMA)
 
 
 def unreadable_archives(inventory: DataFrame) -> DataFrame:

@@ -88,7 +88,11 @@ def register_views(
     return results
 
 
-_TYPE_NAMES = {"int": "int", "bigint": "bigint", "double": "double"}
+def _type_name(spark_type: str) -> str:
+    # Whole numbers beyond bigint are inferred as decimals.
+    if spark_type.startswith("decimal"):
+        return "double"
+    return spark_type if spark_type in ("int", "bigint", "double") else "string"
 
 
 def inferred_types(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
@@ -100,7 +104,7 @@ def inferred_types(spark: SparkSession, path: str, schema: StructType | str | No
     """
     df = read_csv(spark, path, schema=schema, infer=schema is None, **options)
     rows = [
-        (i, f.name, _TYPE_NAMES.get(f.dataType.simpleString(), "string"))
+        (i, f.name, _type_name(f.dataType.simpleString()))
         for i, f in enumerate(df.schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, "ordinal int, column_name string, inferred_type string")

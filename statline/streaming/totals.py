@@ -1,16 +1,10 @@
 """Running per-season batting totals over the raw hitting stream.
 
 Rows are cleaned as the batch transform does; rows equal in every column (arrival time and
-file included) count once. Deduplication state is bounded by a watermark on the arrival
-time (ingested_at): repeated rows share their file's arrival time, and the feed is read in
-arrival-time order, so the state only has to cover ``dedup_window`` of arrival disorder.
-A file landing more than that window behind the newest arrival would be treated as late by
-the deduplication, so set the window to the worst disorder the landing zone allows. Seasons
-are never filtered by lateness: a line delivered years after its season still counts.
-
-The per-season aggregate is emitted in update mode and upserted into a season-partitioned
-Parquet table by overwriting exactly the seasons each micro-batch changed. Rewriting a batch
-after a restart writes the same totals again, so the table is correct exactly once.
+file included) count once, however late and in whatever order they arrive. No streaming state
+is kept: every micro-batch stores its rows beside the totals, by season and batch number, and
+the totals of the seasons it touched are recomputed from the distinct stored rows. A batch that
+is repeated after a restart replaces its own rows, so each counts exactly once.
 """
 
 from __future__ import annotations
@@ -26,12 +20,14 @@ from ..operators.cleaning import clean_rows
 TOTALS_COLUMNS = ("season", "lines", "at_bats", "hits", "home_runs")
 
 
-def season_totals(raw_stream: DataFrame, dedup_window: str = "30 days") -> DataFrame:
-    """Streaming per-season totals of distinct cleaned hitting rows."""
-    cleaned = clean_rows(raw_stream, HITTING)
-    distinct = cleaned.withWatermark("ingested_at", dedup_window).dropDuplicates(cleaned.columns)
-    seasons = distinct.withColumn("season", parse_strict_int_text(F.col("Year"))).where(F.col("season").isNotNull())
-    return seasons.groupBy("season").agg(
+def season_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned hitting rows with their season; rows without a whole-number Year are left out."""
+    return clean_rows(raw, HITTING).withColumn("season", parse_strict_int_text(F.col("Year"))).where("season is not null")
+
+
+def season_totals(rows: DataFrame) -> DataFrame:
+    """Totals per season over distinct rows."""
+    return rows.distinct().groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("AB"), F.lit(0)).cast("bigint").alias("at_bats"),
         F.coalesce(F.sum("Hits"), F.lit(0)).cast("bigint").alias("hits"),
@@ -39,25 +35,36 @@ def season_totals(raw_stream: DataFrame, dedup_window: str = "30 days") -> DataF
     )
 
 
-def _upsert_seasons(table: str):
+def _update_seasons(table: str):
+    stored = f"{table.rstrip('/')}_rows"
+
+    def replace(df: DataFrame, path: str, *partitions: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partitions).parquet(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            batch.select(*TOTALS_COLUMNS).write.mode("overwrite").partitionBy("season").parquet(table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        if batch.isEmpty():
+            return
+        rows = batch.distinct().withColumn("batch", F.lit(batch_id))
+        replace(rows.hint("rebalance", "season"), stored, "season", "batch")
+        known = batch.sparkSession.read.schema(rows.schema).parquet(stored)
+        touched = known.where(F.col("batch") == batch_id).select("season").distinct()
+        current = known.join(touched, "season", "left_semi").select(*batch.columns)
+        replace(season_totals(current).select(*TOTALS_COLUMNS), table, "season")
 
     return write
 
 
-def start_season_totals(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        dedup_window: str = "30 days") -> StreamingQuery:
-    """Keep ``table`` (Parquet, partitioned by season) equal to the running totals."""
+def start_season_totals(
+    raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``table`` (Parquet, partitioned by season) equal to the running totals.
+
+    The rows behind them are kept in the folder ``<table>_rows``.
+    """
     writer = (
-        season_totals(raw_stream, dedup_window).writeStream.outputMode("update")
-        .foreachBatch(_upsert_seasons(table))
+        season_rows(raw_stream)
+        .writeStream.foreachBatch(_update_seasons(table))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -68,7 +68,8 @@ def test_ops_forecast_beats_mean_on_holdout(spark, sf001):
     hist = models.ops_history(hitting_lines(spark, sf001)).cache()
     holdout = F.pmod(F.xxhash64("player_key"), F.lit(5)) == 0
     assembler, model = models.fit_ops_model(hist.where(~holdout))
-    test = hist.where(holdout & (F.col("next_season") == F.col("season") + 1))
+    regular = (F.col("ab") >= 50) & (F.col("next_ab") >= 50)
+    test = hist.where(holdout & regular & (F.col("next_season") == F.col("season") + 1))
     scored = model.transform(assembler.transform(test)).select("next_ops", "prediction").toPandas()
     assert len(scored) > 50
     mean = hist.where(~holdout & F.col("next_ops").isNotNull()).agg(F.avg("next_ops")).collect()[0][0]

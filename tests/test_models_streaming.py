@@ -46,6 +46,12 @@ def test_connected_components_match_union_find(spark):
     assert {r["node"]: r["component"] for r in got} == expected
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 300).selectExpr("id as src", "id + 1 as dst")
+    got = connected_components(spark.range(1, 302).withColumnRenamed("id", "node"), edges)
+    assert {r.component: r["count"] for r in got.groupBy("component").count().collect()} == {1: 300, 301: 1}
+
+
 def test_star_edges_link_groups_without_pairs(spark):
     df = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("d", 2)], "node string, g int")
     assert sorted(map(tuple, star_edges(df, "node", ["g"]).collect())) == [("b", "a"), ("c", "a")]
@@ -105,12 +111,13 @@ def test_stream_ingest_restarts_match_batch(spark, sf0001, tmp_path):
 def test_stream_season_totals_count_repeats_once(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "batting_raw", parallel=False)
     landing, table, ck = str(tmp_path / "landing"), str(tmp_path / "totals"), str(tmp_path / "ck")
-    # The feed arrives in arrival-time order; cut it into two arrivals by that time.
+    # The newer half arrives first, one file per micro-batch: older rows come years late.
     cut = raw.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).collect()[0][0]
     arrival = F.unix_micros("ingested_at")
-    for part in (raw.where(arrival < cut), raw.where(arrival >= cut)):
-        part.write.mode("append").parquet(landing)
-        start_season_totals(raw_stream(spark, landing, raw.schema), table, ck).awaitTermination()
+    for part in (raw.where(arrival >= cut), raw.where(arrival < cut)):
+        part.repartition(3, "source_file").write.mode("append").parquet(landing)
+        stream = raw_stream(spark, landing, raw.schema, max_files_per_trigger=1)
+        start_season_totals(stream, table, ck).awaitTermination()
     got = {r["season"]: tuple(r)[1:] for r in read_totals(spark, table).collect()}
     rows = clean_rows(raw, HITTING).distinct().withColumn("season", F.col("Year").try_cast("int")).where("season IS NOT NULL")
     expected = rows.groupBy("season").agg(

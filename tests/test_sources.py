@@ -187,3 +187,41 @@ def test_load_reports_a_failing_table_and_loads_the_rest(spark, tmp_path):
     assert results["master_hitting"].ok and results["master_hitting"].rows_after == 1
     assert results["query_hitting"].ok and results["query_pitching"].ok
     assert results["query_pitching"].mode == "overwrite" and results["master_hitting"].mode == "append"
+
+
+def _archive(members: list[tuple[str, bytes]]) -> bytes:
+    import io
+    import warnings
+    import zipfile
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive, warnings.catch_warnings():
+        warnings.simplefilter("ignore")  # a member name may be used twice
+        for name, data in members:
+            archive.writestr(name, data)
+    return buffer.getvalue()
+
+
+def test_damaged_archives_are_reported_and_the_others_read(spark):
+    from statline.sources.archives import extract_member, member_inventory, unreadable_archives
+
+    # Archives made up for this test, three of them deliberately broken.
+    text = b"A,B\r\n1,2\r\n\r\n,\r\n3\r\n"
+    sound = _archive([("x.csv", text), ("x.csv", b"b,a\n5,4\n"), ("note.txt", b"hello")])
+    broken = bytearray(_archive([("x.csv", bytes(range(32, 127)) * 50)]))
+    broken[60:90] = b"\xff" * 30
+    locked = bytearray(_archive([("x.csv", text)]))
+    locked[6] |= 1
+    locked[locked.index(b"PK\x01\x02") + 8] |= 1
+    archives = spark.createDataFrame(
+        [("sound", bytearray(sound)), ("broken", broken), ("locked", locked),
+         ("latin", bytearray(_archive([("x.csv", b"A,B\n\xe9,1\n")])))],
+        "path string, content binary",
+    )
+    rows = sorted(map(tuple, extract_member(archives, "x.csv", ["a", "b"]).collect()), key=repr)
+    assert rows == sorted(
+        [("sound", "1", "2"), ("sound", None, None), ("sound", "3", None), ("sound", "4", "5")], key=repr
+    )
+    inventory = member_inventory(archives, {"x.csv": ["a", "b"]})
+    assert {r.path for r in unreadable_archives(inventory).collect()} == {"broken", "locked", "latin"}
+    assert inventory.where("path = 'sound'").first().data_rows == 4
