@@ -112,13 +112,12 @@ class Scanner:
         yield from lines
 
     def scan(self, text: str) -> list[dict]:
-        """Matches in order of their start; inside a matching segment, smaller ones are left out."""
+        """Matches in order of their start; of overlapping segments the most similar one counts."""
+        proposed = [(best, start, end) for start, end, pairs in self.segments(text) if (best := self.best(pairs))]
         found: list[dict] = []
-        for start, end, pairs in self.segments(text):
-            if any(m["start"] <= start and end <= m["end"] for m in found):
-                continue
-            if best := self.best(pairs):
-                found.append({"license": best[1], "dice": best[0], "start": start, "end": end})
+        for (score, name), start, end in sorted(proposed, key=lambda p: (-p[0][0], p[1] - p[2], p[1])):
+            if all(end <= m["start"] or m["end"] <= start for m in found):
+                found.append({"license": name, "dice": score, "start": start, "end": end})
         return sorted(found, key=lambda m: m["start"])
 
 
