@@ -29,7 +29,10 @@ SPAN = 48
 SMOOTHING = 0.05
 #: Keeps forward sums near 1: about the inverse probability of one byte.
 BYTE_SCALE = 5.0
-REMEMBERED = 600_000
+#: Scored words each worker remembers before it starts afresh (bounds memory, not work).
+REMEMBERED = 500_000
+#: Distinct words counted before they are cut into pieces.
+COUNTED = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,8 @@ class LanguageModel:
     pieces: np.ndarray
 
 
-def _words(chunk: str) -> list[str]:
-    lower = chunk.lower()
-    return [lower] if lower.isalpha() else LETTERS.findall(lower)
+def _words(text: str) -> list[str]:
+    return LETTERS.findall(text.lower())
 
 
 def learn(df: DataFrame, vocabulary: str, text: str = "text", language: str = "lang") -> LanguageModel:
@@ -56,20 +58,21 @@ def learn(df: DataFrame, vocabulary: str, text: str = "text", language: str = "l
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(vocabulary)
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(codec.size, np.int64))
+        seen: dict[str, Counter] = defaultdict(Counter)
+
+        def cut() -> None:
+            for name, words in seen.items():
+                ids = codec.encode_words([" " + word for word in words])
+                weight = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(i) // 4 for i in ids])
+                np.add.at(sums[name], np.frombuffer(b"".join(ids), "<u4"), weight)
+            seen.clear()
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                seen: dict[str, Counter] = defaultdict(Counter)
-                for value, name in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    seen[name].update(value.split())
-                for name, chunks in seen.items():
-                    words: Counter = Counter()
-                    for chunk, n in chunks.items():
-                        for word in _words(chunk):
-                            words[word] += n
-                    ids = codec.encode_words([" " + word for word in words])
-                    weight = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(i) // 4 for i in ids])
-                    np.add.at(sums[name], np.frombuffer(b"".join(ids), "<u4"), weight)
+            for value, name in zip(batch.column(0), batch.column(1).to_pylist()):
+                seen[name].update(_words(value.as_py()))
+                if len(seen[name]) > COUNTED:
+                    cut()
+        cut()
         for name, total in sums.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -103,7 +106,7 @@ class Scorer:
 
     def forget(self) -> None:
         self.row: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(self.languages) + 1))
+        self.scores = np.zeros((1024, len(self.languages)))
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language: the forward algorithm, all words at once."""
@@ -139,32 +142,26 @@ class Scorer:
         np.add.at(result, np.array(owner), spans)
         return result
 
-    def _learn(self, chunks: set[str]) -> None:
-        new = list(chunks.difference(self.row))
-        split = [_words(chunk) for chunk in new]
-        unique = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
-        known = self.words(list(unique))
-        first = len(self.row)
-        if first + len(new) > len(self.scores):
-            self.scores = np.r_[self.scores, np.zeros((first + len(new), self.scores.shape[1]))]
-        owner = np.repeat(np.arange(first, first + len(new)), [len(words) for words in split])
-        rows = [unique[w] for words in split for w in words]
-        if rows:
-            np.add.at(self.scores[:, :-1], owner, known[rows])
-            self.scores[owner, -1] = 1  # the chunk has a letter
-        self.row.update(zip(new, range(first, first + len(new))))
+    def _learn(self, words: set[str]) -> None:
+        new = list(words.difference(self.row))
+        first, last = len(self.row), len(self.row) + len(new)
+        if last > len(self.scores):
+            self.scores = np.r_[self.scores, np.zeros((max(last - len(self.scores), len(self.scores)), len(self.languages)))]
+        self.scores[first:last] = self.words(new)
+        self.row.update(zip(new, range(first, last)))
 
     def predict(self, batch: list[str]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its share of the probability."""
         if len(self.row) > REMEMBERED:
             self.forget()
-        split = [text.split() for text in batch]
+        split = [_words(text) for text in batch]
         self._learn(set().union(*split))
         names, shares = [], []
-        for chunks in split:
-            total = self.scores[[self.row[c] for c in chunks]].sum(axis=0) if chunks else np.zeros(1)
-            if total[-1] and self.languages:
-                odds = np.exp(total[:-1] - total[:-1].max())
+        for words in split:
+            if words and self.languages:
+                rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+                total = self.scores[rows].sum(axis=0)
+                odds = np.exp(total - total.max())
                 best = int(odds.argmax())
                 names.append(self.languages[best])
                 shares.append(float(odds[best] / odds.sum()))
