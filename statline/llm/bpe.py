@@ -29,7 +29,7 @@ WORDS = regex.compile(
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
 CHUNK = re.compile(r" (?=\S)")
 #: Encoded chunks each worker remembers before it starts afresh (bounds memory, not work).
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Bytes above which a word is merged with a queue instead of together with others.
 LONG_WORD = 64
 #: A byte that no UTF-8 text holds.
