@@ -56,6 +56,27 @@ def player_seasons(lines: DataFrame) -> DataFrame:
     )
 
 
+def ops_by_experience(lines: DataFrame) -> DataFrame:
+    """OPS by number of seasons played, pooled over hitters, and its mean change on the season before.
+
+    Seasons without an at-bat and missing seasons do not count as experience.
+    """
+    seasons = player_seasons(lines).where(c("ab") > 0)
+    career = Window.partitionBy("player_key").orderBy("season")
+    placed = seasons.select(
+        "*", F.row_number().over(career).alias("experience"), (c("ops") - F.lag("ops").over(career)).alias("change")
+    )
+    counts = ["ab", "hits", "doubles", "triples", "home_runs", "walks"]
+    pooled = placed.groupBy("experience").agg(
+        F.count(F.lit(1)).alias("hitters"), *[F.sum(s).alias(s) for s in counts], F.avg("change").alias("mean_ops_change")
+    )
+    return pooled.select(
+        "experience", "hitters", "ab",
+        ops(c("hits"), c("walks"), c("doubles"), c("triples"), c("home_runs"), c("ab")).alias("ops"),
+        "mean_ops_change",
+    )
+
+
 def season_leaders(lines: DataFrame, k: int = 10) -> DataFrame:
     """Top k home-run lines of every season, ties kept."""
     ranked = top_k_with_ties(lines, ["season"], "home_runs", k)
@@ -265,6 +286,11 @@ def player_ops_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops_change(hitting_lines(spark, source_dir))
 
 
+def experience_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How OPS develops with a hitter's seasons of experience."""
+    return ops_by_experience(hitting_lines(spark, source_dir))
+
+
 def rolling_three_season_ops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-season rolling OPS per hitter, pooled from counts."""
     return rolling_ops(hitting_lines(spark, source_dir))

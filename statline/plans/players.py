@@ -8,7 +8,7 @@ join or a per-key aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..baseball import RAW_TABLES
@@ -81,6 +81,35 @@ def spelling_variants(names: DataFrame) -> DataFrame:
     )
 
 
+def feed_spellings(hitting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Spellings of every player key that has two or more, with rows and first arrival per feed.
+
+    Both frames are raw feeds. Rows are reduced to one per exact spelling before the key is folded.
+    """
+    names = hitting.select("player_name", "ingested_at", F.lit(True).alias("hits")).unionByName(
+        pitching.select("player_name", "ingested_at", F.lit(False).alias("hits"))
+    )
+    per_spelling = names.where(c("player_name").isNotNull()).groupBy(c("player_name").alias("spelling")).agg(
+        F.count_if(c("hits")).alias("hitting_rows"),
+        F.count_if(~c("hits")).alias("pitching_rows"),
+        F.min(F.when(c("hits"), c("ingested_at"))).alias("hitting_first_at"),
+        F.min(F.when(~c("hits"), c("ingested_at"))).alias("pitching_first_at"),
+    )
+    keyed = per_spelling.select(player_key(c("spelling")).alias("player_key"), "*")
+    variants = F.count(F.lit(1)).over(Window.partitionBy("player_key"))
+    introduced_by = (
+        F.when(c("hitting_first_at") == c("pitching_first_at"), "both")
+        .when(c("pitching_first_at").isNull() | (c("hitting_first_at") < c("pitching_first_at")), "hitting")
+        .otherwise("pitching")
+    )
+    return (
+        keyed.withColumn("variants", variants)
+        .where(c("variants") >= 2)
+        .drop("variants")
+        .withColumn("introduced_by", introduced_by)
+    )
+
+
 def frequent_keys(names: DataFrame, share: float = 0.01) -> DataFrame:
     """Player keys holding more than ``share`` of all named raw rows, with their row counts.
 
@@ -113,6 +142,12 @@ def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return spelling_variants(raw_names(spark, source_dir))
 
 
+def pitching_name_spellings_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which feed delivered which spelling of a player's name, and which one introduced it."""
+    hitting, pitching = (read_table(spark, source_dir, RAW_TABLES[feed]) for feed in ("hitting", "pitching"))
+    return feed_spellings(hitting, pitching)
+
+
 def approx_frequent_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Player keys holding more than one percent of all named raw rows."""
     return frequent_keys(raw_names(spark, source_dir))

@@ -16,7 +16,14 @@ from ..functions.names import strip_outer
 from ..functions.rates import outs_from_innings_value, ratio
 from ..operators.cleaning import clean_rows
 from ..session import read_table
-from .seasons import HITTING_LINE_KEY, PITCHING_LINE_KEY, hitting_lines_from_raw, pitching_lines_from_raw
+from .seasons import (
+    HITTING_LINE_KEY,
+    PITCHING_LINE_KEY,
+    hitting_lines,
+    hitting_lines_from_raw,
+    pitching_lines,
+    pitching_lines_from_raw,
+)
 from .transform import cleaned_rows_numbered
 
 c = F.col
@@ -158,6 +165,31 @@ def corrections(line_rows: DataFrame, key=HITTING_LINE_KEY, values=VERSION_COLUM
     )
 
 
+BALANCED_STATISTICS = ("runs", "hits", "home_runs", "walks", "strikeouts")
+
+
+def feed_balance(batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Season totals of what batters did and pitchers allowed, one row per season and statistic.
+
+    A season that one feed lacks has NULL for that feed's total, the difference and the ratio.
+    """
+    def totals(lines: DataFrame, side: str) -> DataFrame:
+        sums = [F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in BALANCED_STATISTICS]
+        return lines.groupBy("season").agg(*sums).select("season", F.struct(*BALANCED_STATISTICS).alias(side))
+
+    both = totals(batting, "batting").join(totals(pitching, "pitching"), "season", "full")
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("statistic"), c(f"batting.{s}").alias("batting"), c(f"pitching.{s}").alias("pitching"))
+        for s in BALANCED_STATISTICS
+    ]))
+    return both.select("season", rows.alias("x")).select(
+        "season", "x.statistic",
+        c("x.batting").alias("batting_total"), c("x.pitching").alias("pitching_total"),
+        (c("x.batting") - c("x.pitching")).alias("difference"),
+        ratio(c("x.batting"), c("x.pitching")).alias("ratio"),
+    )
+
+
 # Jobs over a source folder ------------------------------------------------------------------
 
 
@@ -203,3 +235,8 @@ def pitching_correction_changes(spark: SparkSession, source_dir: str) -> DataFra
     """What each pitching correction re-delivery changed against the line's earlier delivery."""
     rows = pitching_lines_from_raw(read_table(spark, source_dir, "pitching_raw"))
     return corrections(rows, PITCHING_LINE_KEY, PITCHING_VERSION_COLUMNS)
+
+
+def feed_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What batters did against what pitchers allowed, per season and statistic."""
+    return feed_balance(hitting_lines(spark, source_dir), pitching_lines(spark, source_dir))

@@ -10,7 +10,7 @@ are built from the cleaned rows without ids, so no numbering is needed for analy
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..baseball import HITTING, PITCHING
@@ -167,6 +167,54 @@ def merge_lines(spark: SparkSession, path: str, new_rows: DataFrame, kind: str =
     writer.partitionBy("season").parquet(path)
 
 
+def merge_delivery(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Merge a delivery's hitting rows into a lines table; return the table with what changed.
+
+    A line the delivery carries takes the delivery's row ("added" if the table lacked it, else
+    "replaced"); all other lines stay as they were ("kept"). Only seasons the delivery touches
+    are read and rewritten.
+    """
+    carried = latest_hitting_lines(rows).withColumn("new", F.lit(True))
+    table = spark.read.parquet(path)
+    old = table.join(carried.select("season").distinct(), "season", "left_semi").withColumn("new", F.lit(False))
+    values = [name for name in HITTING_LINE_COLUMNS if name not in HITTING_LINE_KEY]
+    merged = (
+        old.unionByName(carried)
+        .groupBy(*HITTING_LINE_KEY)
+        .agg(F.max(F.struct("new", *values)).alias("row"), F.min("new").alias("only_new"))
+        .select(
+            *HITTING_LINE_KEY,
+            *[F.col(f"row.{name}") for name in values],
+            F.when(F.col("only_new"), "added").when(F.col("row.new"), "replaced").otherwise("kept").alias("change"),
+        )
+        .checkpoint(eager=True)
+    )
+    writer = by_season(merged.drop("change")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("season").parquet(path)
+    untouched = spark.read.parquet(path).join(merged.select("season").distinct(), "season", "left_anti")
+    return untouched.withColumn("change", F.lit("kept")).unionByName(merged).select(*HITTING_LINE_COLUMNS, "change")
+
+
+def line_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each hitting line with its period of validity.
+
+    Rows of a line that arrive together count as one, chosen as for the current lines. Successive
+    arrivals with equal statistics are one version, valid until the next one begins.
+    """
+    statistics = HITTING_TIEBREAK[2:]
+    arrivals = latest_per_key(rows, (*HITTING_LINE_KEY, "ingested_at"), HITTING_TIEBREAK[1:])
+    line = Window.partitionBy(*HITTING_LINE_KEY).orderBy("ingested_at")
+    now = F.struct(*statistics)
+    begins = arrivals.withColumn("same", now.eqNullSafe(F.lag(now).over(line))).where(~F.col("same"))
+    return begins.select(
+        *HITTING_LINE_KEY,
+        F.row_number().over(line).alias("version"),
+        *statistics,
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(line).alias("valid_to"),
+    )
+
+
 def _published(spark: SparkSession, lines: DataFrame, label: str, columns) -> DataFrame:
     path = new_run_folder(spark, label)
     write_lines(lines, path)
@@ -181,3 +229,8 @@ def hitting_season_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def pitching_season_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current pitching lines, written as a season-partitioned table and read back."""
     return _published(spark, pitching_lines(spark, source_dir), "pitching_season_lines", PITCHING_LINE_COLUMNS)
+
+
+def hitting_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each hitting line since its first delivery, with its period of validity."""
+    return line_versions(hitting_lines_from_raw(read_table(spark, source_dir, "batting_raw")))
