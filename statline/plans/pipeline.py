@@ -17,7 +17,7 @@ from ..baseball import SPECS
 from ..sources.files import read_csv, register_views
 from ..sources.stores import TableStore
 from .extract import extract_feed, report_unreadable
-from .load import PUBLISHED_DATASETS, load
+from .load import PUBLISHED_DATASETS, TableSettings, load
 from .transform import transform
 
 log = logging.getLogger(__name__)
@@ -46,12 +46,19 @@ def stage_raw(archives: DataFrame, root: str) -> dict[str, DataFrame]:
     return staged
 
 
-def run(spark: SparkSession, archives: DataFrame, root: str, store: TableStore, modes: dict[str, str] | None = None, fail_at_end: bool = True) -> RunReport:
+def run(
+    spark: SparkSession,
+    archives: DataFrame,
+    root: str,
+    store: TableStore,
+    settings: dict[str, TableSettings] | None = None,
+    fail_at_end: bool = True,
+) -> RunReport:
     """Archives to eight file outputs, six views and four target tables."""
     report = RunReport()
     report.unreadable_archives = report_unreadable(archives, f"{root.rstrip('/')}/_reports/unreadable_archives")
 
-    return publish_and_load(spark, stage_raw(archives, root), root, store, report, modes, fail_at_end)
+    return publish_and_load(spark, stage_raw(archives, root), root, store, report, settings, fail_at_end)
 
 
 def run_from_csv(
@@ -59,12 +66,15 @@ def run_from_csv(
     feeds: dict[str, str],
     root: str,
     store: TableStore,
-    modes: dict[str, str] | None = None,
+    settings: dict[str, TableSettings] | None = None,
     fail_at_end: bool = True,
 ) -> RunReport:
-    """Delivered CSV files (feed name to path) to the same outputs as ``run``."""
-    raws = {feed: read_csv(spark, path, infer=False) for feed, path in feeds.items()}
-    return publish_and_load(spark, raws, root, store, RunReport(), modes, fail_at_end)
+    """Delivered CSV files (feed name to path) to the same outputs as ``run``.
+
+    Empty fields are read as NULL; all other text is kept as delivered, line breaks included.
+    """
+    raws = {feed: read_csv(spark, path, infer=False, multiLine=True) for feed, path in feeds.items()}
+    return publish_and_load(spark, raws, root, store, RunReport(), settings, fail_at_end)
 
 
 def publish_and_load(
@@ -73,7 +83,7 @@ def publish_and_load(
     root: str,
     store: TableStore,
     report: RunReport,
-    modes: dict[str, str] | None,
+    settings: dict[str, TableSettings] | None,
     fail_at_end: bool,
 ) -> RunReport:
     """Write the files, register the views and load the tables; every output is tried."""
@@ -89,7 +99,7 @@ def publish_and_load(
         if not view.ok:
             report.failures.append(f"view {view.view_name}: {view.error}")
 
-    for result in load(spark, root, store, modes=modes):
+    for result in load(spark, root, store, settings=settings):
         report.rows.append((f"db.{result.table_name}", "database", result.rows_after))
         if not result.ok:
             report.failures.append(f"table {result.table_name}: {result.error}")

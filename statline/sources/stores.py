@@ -2,8 +2,8 @@
 
 A store offers the four table operations the load step needs: create a table with a fixed
 schema when absent (leaving an existing one alone), append rows, replace rows while keeping
-the table definition, and read a table back. Column names are lower-cased on the way in, as
-PostgreSQL folds unquoted identifiers.
+the table definition, and read a table back. A table's column names are lower-cased when it is
+created, as PostgreSQL folds unquoted identifiers, unless the caller asks to keep their case.
 
 - :class:`JdbcStore` writes through Spark's JDBC writer (one connection per partition,
   batched inserts, ``truncate`` for replacement so the table definition survives).
@@ -39,7 +39,7 @@ class TableStore:
     def exists(self, table: str) -> bool:
         raise NotImplementedError
 
-    def ensure(self, table: str, schema: StructType) -> bool:
+    def ensure(self, table: str, schema: StructType, lower_case: bool = True) -> bool:
         """Create ``table`` with ``schema`` if absent; True if it was created."""
         raise NotImplementedError
 
@@ -74,10 +74,10 @@ class ParquetStore(TableStore):
         except Exception:
             return False
 
-    def ensure(self, table: str, schema: StructType) -> bool:
+    def ensure(self, table: str, schema: StructType, lower_case: bool = True) -> bool:
         if self.exists(table):
             return False
-        empty = self.spark.createDataFrame([], lower_names(schema))
+        empty = self.spark.createDataFrame([], lower_names(schema) if lower_case else schema)
         empty.write.mode("ignore").parquet(self._path(table))
         return True
 
@@ -117,10 +117,10 @@ class JdbcStore(TableStore):
         except Exception:
             return False
 
-    def ensure(self, table: str, schema: StructType) -> bool:
+    def ensure(self, table: str, schema: StructType, lower_case: bool = True) -> bool:
         if self.exists(table):
             return False
-        empty = self.spark.createDataFrame([], lower_names(schema))
+        empty = self.spark.createDataFrame([], lower_names(schema) if lower_case else schema)
         empty.write.mode("ignore").jdbc(self.url, table, properties=self._options())
         return True
 

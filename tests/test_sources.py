@@ -125,8 +125,8 @@ def test_copies_to_add(spark):
     assert copies_to_add(run, table.unionByName(spark.createDataFrame(added, cols))).count() == 0
 
 
-def test_master_schema_is_lower_case():
-    assert [f.name for f in master_schema(HITTING).fields][:4] == ["id", "player_name", "position", "games"]
+def test_master_schema_has_the_published_names():
+    assert [f.name for f in master_schema(HITTING).fields][:4] == ["id", "Player_name", "Position", "Games"]
 
 
 def test_jdbc_store_writer_calls(spark, monkeypatch):
