@@ -110,6 +110,36 @@ def feed_spellings(hitting: DataFrame, pitching: DataFrame) -> DataFrame:
     )
 
 
+def split_careers(batting: DataFrame, pitching: DataFrame, max_gap: int = 5) -> DataFrame:
+    """Season lines of both feeds with the career they belong to, numbered from 1 for each name.
+
+    Pitchers and fielders of one name are different players. So are fielders at different positions
+    if the name ever has two of them in one season. A player who is missing for more than
+    ``max_gap`` seasons does not return: later lines are a new player's.
+    """
+    lines = batting.select("player_key", "season", F.lit("hitting").alias("feed"), "position", "games").unionByName(
+        pitching.select("player_key", "season", F.lit("pitching").alias("feed"), F.lit("P").alias("position"), "games")
+    ).withColumn("place", F.coalesce("position", F.lit("")))
+    # All rules need only the places a name played at in each season, however many lines it has.
+    places = lines.select("player_key", "season", "place").distinct()
+    name, season = Window.partitionBy("player_key"), Window.partitionBy("player_key", "season")
+    player = Window.partitionBy("player_key", "role")
+    returns_late = c("season").cast("bigint") - F.lag("season").over(player.orderBy("season")) > max_gap
+    careers = (
+        places.withColumn("fielders", F.count_if(c("place") != "P").over(season))
+        .withColumn("shared", F.max("fielders").over(name) > 1)
+        .withColumn("role", F.when((c("place") == "P") | c("shared"), c("place")).otherwise("fielder"))
+        .withColumn("late", F.coalesce(returns_late, F.lit(False)).cast("int"))
+        .withColumn("stint", F.sum("late").over(player.orderBy("season")))
+        .withColumn("first_season", F.min("season").over(Window.partitionBy("player_key", "role", "stint")))
+        .withColumn("last_season", F.max("season").over(Window.partitionBy("player_key", "role", "stint")))
+        .withColumn("career", F.dense_rank().over(name.orderBy("first_season", "role")))
+    )
+    return lines.join(careers, ["player_key", "season", "place"]).select(
+        "player_key", "career", "first_season", "last_season", "season", "feed", "position", "games"
+    )
+
+
 def frequent_keys(names: DataFrame, share: float = 0.01) -> DataFrame:
     """Player keys holding more than ``share`` of all named raw rows, with their row counts.
 
@@ -137,6 +167,11 @@ def player_season_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return season_span(hitting_lines(spark, source_dir), pitching_lines(spark, source_dir))
 
 
+def shared_name_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season lines told apart by the players who share a name."""
+    return split_careers(hitting_lines(spark, source_dir), pitching_lines(spark, source_dir))
+
+
 def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Player keys delivered under two or more exact spellings."""
     return spelling_variants(raw_names(spark, source_dir))

@@ -221,8 +221,10 @@ def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pitching_db_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pitching lines that repeated appends left more than once in the database table."""
-    return duplicate_lines(read_table(spark, source_dir, "pitching_db_rows"), PITCHING_LINE_COLUMNS_DB)
+    """Pitching lines that repeated appends left more than once, with their copies and range of ids."""
+    lines = read_table(spark, source_dir, "pitching_db_rows").groupBy(*PITCHING_LINE_COLUMNS_DB)
+    copies = lines.agg(F.count("*").alias("copies"), F.min("id").alias("least_id"), F.max("id").alias("greatest_id"))
+    return copies.where(c("copies") > 1)
 
 
 def pitching_load_diff(spark: SparkSession, source_dir: str) -> DataFrame:

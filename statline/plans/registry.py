@@ -23,7 +23,7 @@ def register_players(spark: SparkSession, path: str, lines: list[DataFrame]) ->
 
     New keys are numbered in the byte order of their text, after the greatest number so far.
     """
-    spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").parquet(path)
+    spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("ignore").parquet(path)
     known = spark.read.parquet(path)
     last = known.agg(F.max("player_id").alias("id"), F.max("added_in_run").alias("run")).first()
     keys = reduce(DataFrame.unionByName, [df.select("player_key") for df in lines]).distinct()
