@@ -30,11 +30,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Numbers with separators, and e-mail addresses with their signs spelled out.
 _NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
-_DOT = re.compile(r"\W{1,3}dot\W{1,3}", re.IGNORECASE)
-_SPELLED = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64} ?(?:[(\[]at[)\]]| at |@) ?[A-Za-z0-9-]{1,63}(?: ?(?:[(\[]dot[)\]]| dot |\.) ?[A-Za-z0-9-]{2,63}){1,4}",
-    re.IGNORECASE,
-)
+_AT = re.compile(r" ?(?:[(\[]at[)\]]| at |@) ?", re.IGNORECASE)
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[A-Za-z0-9-]{2,})+", re.IGNORECASE)
+#: With spaces around the dots, which may also end a sentence.
+_LOOSE_HOST = re.compile(r"[A-Za-z0-9-]+(?: ?(?:[(\[]dot[)\]]| dot |\.) ?[A-Za-z0-9-]{2,})+", re.IGNORECASE)
 _CUES = {
     "email": re.compile(r"mail|contact|write|reach|address", re.IGNORECASE),
     "card": re.compile(r"card|visa|credit|debit|paid|payment|account", re.IGNORECASE),
@@ -96,11 +95,13 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *match.span()
         if digits >= 13:
             yield "card", *match.span()
-    seen = 0
-    for dot in _DOT.finditer(text):
-        for match in _SPELLED.finditer(text, max(seen, dot.start() - 160), dot.end() + 64):
-            seen = match.end()
-            yield "email", *match.span()
+    free = 0
+    for at in _AT.finditer(text):
+        local, free = text[free : at.start()], at.end()
+        size = len(local) - len(local.rstrip(_LOCAL))
+        hosts = [host.match(text, free) for host in (_HOST, _LOOSE_HOST)] if size else []
+        for end in dict.fromkeys(host.end() for host in hosts if host):
+            yield "email", at.start() - size, end
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -130,6 +131,9 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         before[-1:].isalnum() or before[-1:] in ("-", ".", "/", ","),
         after[:1].isalnum() or (after[:1] in ("-", "/", ".", ",") and after[1:].isdigit()),
         " at " in span.lower(),
+        "dot" in span.lower(),
+        len(re.findall(r"[A-Za-z0-9]*", span)[-2]),
+        len(re.findall(r"[^ ]\. ", span)),
         digits[:2] in ("19", "20"),
     ]
 
@@ -145,11 +149,14 @@ def _examples(count: int, seed: int) -> list[tuple[str, str, int, int, bool]]:
         ("phone", True, lambda: shape(pick(["999-999-9999", "(999) 999-9999", "999.999.9999", "999 999 9999", "0999 999 9999"]))),
         ("phone", True, lambda: shape(pick(["09 99 99 99 99", "099 9999 9999", "0999 9999999", "(099) 9999 999"]))),
         ("card", True, lambda: shape(pick(["9999 9999 9999 9999", "9999-9999-9999-9999", "9999999999999999", "9999 999999 99999"]))),
-        ("email", True, lambda: f"{name()}{pick([' at ', '(at)', ' [at] ', '@'])}{name()}{pick([' dot ', '(dot)', ' [dot] '])}{pick(['com', 'org', 'net', 'de'])}"),
+        ("email", True, lambda: f"{name()}{pick([' at ', '(at)', ' [at] ', '@'])}{name()}{pick([' dot ', '(dot)', ' [dot] ', '.', '.', ' . '])}{pick(['com', 'org', 'net', 'de'])}"),
+        ("email", True, lambda: f"{name()} at {name()}{pick([' dot ', '.'])}{pick(['com', 'org', 'net', 'de'])}"),
         ("phone", False, lambda: f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
         ("phone", False, lambda: shape(pick(["9999999", "99999999", "9999999999", "99 99 99 99", "9.9.99.9999", "9999-9999", "99 999 9999 9 9"]))),
         ("phone", False, lambda: shape(pick(["978-9-99-999999-9", "9 99 999 9999", "999999.999999", "9999 9999 9999"]))),
         ("card", False, lambda: shape(pick(["9999999999999", "99999999999999999", "978-9-99-999999-9", "99 99 99 99 99 99 99", "999 9999 99 99999 9"]))),
+        ("email", False, lambda: f"{name()}{pick([' at ', ' at ', '(at)', ' [at] '])}{name()}{pick(['', '.com', ' dot org'])}. {name().title()}"),
+        ("email", None, lambda: f"{name()} at {name()}.{pick(['com', 'org', 'net', 'de'])}"),
         ("email", False, lambda: f"{name()} at {name()} dot {pick(['matrix', 'product', 'points', 'and', 'printer'])}"),
     ]
     found = []
@@ -161,7 +168,9 @@ def _examples(count: int, seed: int) -> list[tuple[str, str, int, int, bool]]:
             lead = pick(["order ", "version ", "isbn ", "ref ", "invoice ", "serial ", "id ", "date ", "total = "])
         start = f"{name()} {name()} {lead}"
         value = make()
-        found.append((f"{start}{value} {name()} {name()}", kind, len(start), len(start) + len(value), personal))
+        # A site named in prose looks like an address; only the words before it tell.
+        label = lead in cues[kind] if personal is None else personal
+        found.append((f"{start}{value} {name()} {name()}", kind, len(start), len(start) + len(value), label))
     return found
 
 

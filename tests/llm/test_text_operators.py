@@ -117,6 +117,11 @@ def test_personal_data_is_found_and_redacted(spark):
         "card 4532 0151 1283 0366": ["card:5:24"],
         "call +1 (555) 010-9999 or 555-010-9998": ["phone:5:22", "phone:26:38"],
         "write to jo (at) example dot com": ["email:9:32"],
+        "mail jane (at) example.com": ["email:5:26"],
+        "mail jane at example.com now": ["email:5:24"],
+        "write to jane [at] example.com. Thanks": ["email:9:30"],
+        f"mail jo (at) example dot {'a' * 60} dot com": ["email:5:93"],
+        "he looked at this. Of course, from at and. Of": [],
         "version 1.2.3 of 2024-01-15": [],
         "": [],
     }
