@@ -1,13 +1,15 @@
 """Finding licence texts and notices by their word bigrams.
 
 Every line, every paragraph and the whole of a text is normalised and compared with licence
-templates by the Dice coefficient of their word bigrams. The sizes of the two bigram sets bound
+templates by the Dice coefficient of their word bigrams, and so is every run of words that begins
+and ends with bigrams of a template, for notices within a line or spread over paragraphs. The sizes of the two bigram sets bound
 the coefficient, so most templates are ruled out before any comparison.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -81,6 +83,7 @@ class Scanner:
         self.threshold = threshold
         self.templates = [(name, bigrams(text)) for name, wordings in templates.items() for text in wordings]
         self.known = frozenset().union(*[pairs for _, pairs in self.templates])
+        self.holders = {pair: [i for i, (_, pairs) in enumerate(self.templates) if pair in pairs] for pair in self.known}
 
     def best(self, pairs: set[tuple[str, str]]) -> tuple[float, str] | None:
         """The template most like a set of bigrams, if it reaches the threshold; ties go by name."""
@@ -111,9 +114,34 @@ class Scanner:
             at = gap.end() if gap else end
         yield from lines
 
+    def windows(self, text: str) -> Iterator[tuple[tuple[float, str], int, int]]:
+        """From each bigram of a template, the run of words most like the template, if it reaches the threshold."""
+        words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+        pairs = [(a[0], b[0]) for a, b in zip(words, words[1:])]
+        places = defaultdict(list)
+        for at, pair in enumerate(pairs):
+            for i in self.holders.get(pair, ()):
+                places[i].append(at)
+        for i, hits in places.items():
+            name, template = self.templates[i]
+            least = self.threshold * len(template) / (2 - self.threshold)  # shared bigrams at least
+            if len({pairs[at] for at in hits}) < least:
+                continue
+            for k, first in enumerate(hits):
+                seen, shared, best, after = set(), 0, (0.0, 0), first
+                for last in hits[k:]:
+                    seen.update(pairs[after : last + 1])
+                    after, shared = last + 1, len(seen & template)
+                    if self.threshold * (len(template) + len(seen)) > 2 * len(template):
+                        break
+                    best = max(best, (2 * shared / (len(template) + len(seen)), last))
+                if best[0] >= self.threshold:
+                    yield (best[0], name), words[first][1], words[best[1] + 1][2]
+
     def scan(self, text: str) -> list[dict]:
         """Matches in order of their start; of overlapping segments the most similar one counts."""
         proposed = [(best, start, end) for start, end, pairs in self.segments(text) if (best := self.best(pairs))]
+        proposed += self.windows(text)
         found: list[dict] = []
         for (score, name), start, end in sorted(proposed, key=lambda p: (-p[0][0], p[1] - p[2], p[1])):
             if all(end <= m["start"] or m["end"] <= start for m in found):

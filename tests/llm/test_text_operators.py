@@ -168,6 +168,8 @@ def test_page_blocks_on_held_out_pages(spark):
     [
         ("Some prose.\nReleased under the MIT License.\nMore prose here.", ["MIT"]),
         (licenses.TEMPLATES["ISC"][1] + "\n\nlicensed under cc-by-nc 4.0", ["ISC", "CC-BY-NC-4.0"]),
+        ("We wrote this small tool over many evenings, and it is Released under the MIT License, so use it as you like at home or at work.", ["MIT"]),
+        (" ".join(f"word{i}" for i in range(300)) + "\n\n" + licenses.TEMPLATES["BSD"][1].replace("Redistributions", "\n\nRedistributions") + "\n\nMore prose.", ["BSD"]),
         ("The license to print money was never granted.", []),
         ("", []),
     ],
