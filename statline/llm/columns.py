@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -39,3 +41,13 @@ def attach(
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The strings of one column; NULL reads as an empty text."""
     return [value or "" for value in batch.column(column).to_pylist()]
+
+
+def vectors(column: pa.Array) -> list[np.ndarray | None]:
+    """Each vector as doubles; None for NULL and for vectors with NULL or non-finite components."""
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
+    bad = np.r_[0, np.cumsum(~np.isfinite(flat))]
+    usable = (bad[ends] == bad[ends - lengths]) & column.is_valid().to_numpy(zero_copy_only=False)
+    return [flat[end - n : end] if good else None for end, n, good in zip(ends, lengths, usable)]

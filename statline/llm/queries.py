@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import bpe, language, licenses, main_text, near_text, near_vectors, packing, pii, quality
+from statline.llm import bpe, language, licenses, line_dedup, main_text, near_text, near_vectors, packing, pii, quality, whitening
 from statline.session import table_path
 
 
@@ -95,3 +95,32 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
         best["dice"].alias("dice"),
         F.expr("array_join(transform(matches, m -> concat_ws(':', m.license, m.start, m.end)), ',')").alias("matches"),
     )
+
+
+def lines_kept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the longer lines that five or more documents repeat: counts and digest."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, source_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on up to 16 whitened components, with what each explains and how exact the fit is.
+
+    The grid is shifted so that all its numbers are positive. deviation is NULL beyond a bigint.
+    """
+    vectors = _table(spark, source_dir, "embeddings", "vec_id", "embedding")
+    model = whitening.learn(vectors, shift=1_000_000)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("at")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
