@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..baseball import HITTING, PITCHING
+from ..baseball import HITTING, PITCHING, SPECS
 from ..session import new_run_folder, read_table
-from ..sources.archives import extract_member, member_inventory, unreadable_archives
+from ..sources.archives import extract_member, member_inventory, member_rows, unpack_members
 from ..spec import DatasetSpec
 
 log = logging.getLogger(__name__)
@@ -46,39 +47,47 @@ def inventory(archives: DataFrame) -> DataFrame:
     )
 
 
-def unreadable(archives: DataFrame) -> DataFrame:
-    """Archives that cannot be opened or read: path and error."""
-    return unreadable_archives(member_inventory(archives, {HITTING.raw_file: [], PITCHING.raw_file: []}))
+@dataclass(frozen=True)
+class Unpacked:
+    """What archives held: each feed's raw rows behind their archive's path, and which failed."""
 
+    feeds: dict[str, DataFrame]
+    unreadable: DataFrame
 
-def report_unreadable(archives: DataFrame, path: str | None = None) -> int:
-    """Count unreadable archives and log it; with ``path``, write their names and errors there."""
-    bad = unreadable(archives)
-    if path:
-        bad.write.mode("overwrite").parquet(path)
-        bad = archives.sparkSession.read.parquet(path)
-    count = bad.count()
-    if count:
-        log.warning("%d archive(s) cannot be read%s", count, f"; listed in {path}" if path else "")
-    return count
+    def report(self) -> int:
+        """Log how many archives could not be read, and return their number."""
+        if count := self.unreadable.count():
+            log.warning("%d archive(s) cannot be read, such as %s", count, self.unreadable.first())
+        return count
+
+
+def unpack(archives: DataFrame, folder: str) -> Unpacked:
+    """Unpack every archive once into ``folder``, for both feeds and the list of failures."""
+    rows = unpack_members(archives, {spec.raw_file: raw_columns(spec) for spec in SPECS.values()})
+    rows.write.partitionBy("member").parquet(folder)
+    stored = archives.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Unpacked(
+        {feed: member_rows(stored, spec.raw_file, raw_columns(spec)) for feed, spec in SPECS.items()},
+        stored.where("member is null").select(F.col("archive").alias("path"), "error"),
+    )
 
 
 # Jobs over a source folder ------------------------------------------------------------------
 
 
 def _extract_job(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
-    archives = read_table(spark, source_dir, "stat_archives", parallel=False)
-    report_unreadable(archives, f"{new_run_folder(spark, 'archives')}/unreadable_archives")
-    return extract_feed(archives, spec)
+    unpacked = unpack(read_table(spark, source_dir, "stat_archives", parallel=False), new_run_folder(spark, "archives"))
+    unpacked.report()
+    return unpacked.feeds[spec.name]
 
 
 def extract_hitting_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw hitting rows of every readable archive; unreadable ones are written to a report."""
+    """Raw hitting rows of every readable archive; the unreadable ones are listed beside them."""
     return _extract_job(spark, source_dir, HITTING)
 
 
 def extract_pitching_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw pitching rows of every readable archive; unreadable ones are written to a report."""
+    """Raw pitching rows of every readable archive; the unreadable ones are listed beside them."""
     return _extract_job(spark, source_dir, PITCHING)
 
 

@@ -1,7 +1,7 @@
 """Extract, transform and load in one call: zipped exports to files, views and tables.
 
-The raw rows unpacked from the archives are staged once as Parquet beside the outputs, so
-the archives are decompressed a single time even though numbering reads its input twice.
+The archives are unpacked once, into Parquet beside the outputs, although there are two feeds and
+numbering reads its input twice.
 Every output is attempted; the run raises at the end if any of them failed, after the
 report is complete.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..baseball import SPECS
 from ..sources.files import read_csv, register_views
 from ..sources.stores import TableStore
-from .extract import extract_feed, report_unreadable
+from .extract import unpack
 from .load import PUBLISHED_DATASETS, TableSettings, load
-from .transform import transform
+from .transform import publish_feed, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +35,6 @@ class RunReport:
         return spark.createDataFrame(self.rows, REPORT_SCHEMA)
 
 
-def stage_raw(archives: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Unpack both feeds once into Parquet staging folders under ``root``."""
-    spark = archives.sparkSession
-    staged = {}
-    for feed, spec in SPECS.items():
-        path = f"{root.rstrip('/')}/_staging/{feed}_raw"
-        extract_feed(archives, spec).drop("archive").write.mode("overwrite").parquet(path)
-        staged[feed] = spark.read.parquet(path)
-    return staged
-
-
 def run(
     spark: SparkSession,
     archives: DataFrame,
@@ -56,9 +45,10 @@ def run(
 ) -> RunReport:
     """Archives to eight file outputs, six views and four target tables."""
     report = RunReport()
-    report.unreadable_archives = report_unreadable(archives, f"{root.rstrip('/')}/_reports/unreadable_archives")
-
-    return publish_and_load(spark, stage_raw(archives, root), root, store, report, settings, fail_at_end)
+    unpacked = unpack(archives, f"{root.rstrip('/')}/_staging")
+    report.unreadable_archives = unpacked.report()
+    raws = {feed: rows.drop("archive") for feed, rows in unpacked.feeds.items()}
+    return publish_and_load(spark, raws, root, store, report, settings, fail_at_end)
 
 
 def run_from_csv(
@@ -72,8 +62,18 @@ def run_from_csv(
     """Delivered CSV files (feed name to path) to the same outputs as ``run``.
 
     Empty fields are read as NULL; all other text is kept as delivered, line breaks included.
+    Text with line breaks cannot be split, so each file is one task; it is parsed once, into
+    Parquet, and numbered from there. A feed that cannot be read fails in all its outputs only.
     """
-    raws = {feed: read_csv(spark, path, infer=False, multiLine=True) for feed, path in feeds.items()}
+    raws = {}
+    for feed, path in feeds.items():
+        staged = f"{root.rstrip('/')}/_staging/{feed}"
+        raws[feed] = read_csv(spark, path, infer=False, multiLine=True)
+        try:
+            raws[feed].write.mode("overwrite").parquet(staged)
+            raws[feed] = spark.read.parquet(staged)
+        except Exception as exc:  # its outputs fail, and say so, one by one
+            log.error("feed %s cannot be staged: %s", feed, exc)
     return publish_and_load(spark, raws, root, store, RunReport(), settings, fail_at_end)
 
 
@@ -87,12 +87,11 @@ def publish_and_load(
     fail_at_end: bool,
 ) -> RunReport:
     """Write the files, register the views and load the tables; every output is tried."""
-    for feed, raw in raws.items():
-        try:
-            files = transform(spark, {feed: raw}, root).collect()
-            report.rows += [(r["output"], "file", r["row_count"]) for r in files]
-        except Exception as exc:  # the other feed, the views and the tables still get their turn
-            report.failures.append(f"files of {feed}: {str(exc).splitlines()[0]}")
+    for published in run_concurrently([(lambda f=feed, r=raw: publish_feed(r, SPECS[f], root)) for feed, raw in raws.items()]):
+        for out in published.written:
+            report.rows.append((out.name, "file", out.rows))
+            if out.error:
+                report.failures.append(f"file {out.name}: {out.error}")
 
     for view in register_views(spark, root, PUBLISHED_DATASETS):
         report.rows.append((view.view_name, "view", view.row_count))

@@ -50,7 +50,7 @@ def _quarantine_job(spark: SparkSession, source_dir: str, spec: DatasetSpec) ->
     """Publish a cleaned feed and its quarantine side by side in one run; read the latter."""
     root = new_run_folder(spark, f"{spec.name}-quarantine")
     raw = read_table(spark, source_dir, RAW_TABLES[spec.name])
-    out = publish_feed(raw, spec, root, outputs=("csv",), quarantine=True)
+    out = publish_feed(raw, spec, root, outputs=("csv",), quarantine=True).checked()
     return spark.read.parquet(out.path(f"{spec.name}_quarantine"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..baseball import HITTING, PITCHING
-from .extract import extract_feed, report_unreadable
+from .extract import unpack
 from .seasons import (
     hitting_lines_from_raw,
     latest_hitting_lines,
@@ -48,15 +48,15 @@ def take_in(archives: DataFrame, root: str) -> None:
     taken = taken_in(spark, root)
     new = archives.join(taken, "path", "left_anti")
     folder = f"{root}/lines-{uuid.uuid4().hex[:12]}"
-    report_unreadable(new, f"{folder}/unreadable_archives")
-    failed = spark.read.parquet(f"{folder}/unreadable_archives")
-    readable = new.select("path", "modificationTime").join(failed, "path", "left_anti")
+    unpacked = unpack(new, f"{folder}/unpacked")
+    unpacked.report()
+    readable = new.select("path", "modificationTime").join(unpacked.unreadable, "path", "left_anti")
     if readable.isEmpty():
         return
     before = current_folder(taken)
     arrivals = new.select(F.col("path").alias("source_file"), F.col("modificationTime").alias("ingested_at"))
     for spec, lines_from_raw, latest in FEEDS:
-        raw = extract_feed(new, spec).withColumnRenamed("archive", "source_file").join(arrivals, "source_file")
+        raw = unpacked.feeds[spec.name].withColumnRenamed("archive", "source_file").join(arrivals, "source_file")
         lines = lines_from_raw(raw)
         if before:
             lines = lines.unionByName(spark.read.parquet(f"{before}/{spec.name}"))

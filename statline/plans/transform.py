@@ -8,10 +8,12 @@ is read at most twice (the range sampler's pass and the numbering shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..baseball import HITTING, PITCHING, RAW_TABLES, SPECS
 from ..operators.cleaning import (
@@ -52,22 +54,48 @@ def tables(cleaned: DataFrame, spec: DatasetSpec) -> dict[str, DataFrame]:
     return {spec.master_table: master_table(cleaned, spec), spec.query_table: query_table(cleaned, spec)}
 
 
+@dataclass(frozen=True)
+class WrittenOutput:
+    """One file output: how many rows it holds, or why it could not be written."""
+
+    name: str
+    format: str
+    rows: int | None
+    error: str | None = None
+
+
 @dataclass(frozen=True)
 class FeedOutputs:
-    """Where one feed's outputs were written, and how many rows each holds."""
+    """Where one feed's outputs were written, and what became of each."""
 
     spec: DatasetSpec
     root: str
-    rows: int
-    written: tuple[str, ...]
+    written: tuple[WrittenOutput, ...]
 
     def path(self, dataset: str) -> str:
         return f"{self.root.rstrip('/')}/{dataset}"
 
+    def checked(self) -> FeedOutputs:
+        """These outputs; raises if any could not be written."""
+        if failed := [f"{out.name}: {out.error}" for out in self.written if out.error]:
+            raise RuntimeError("outputs not written: " + "; ".join(failed))
+        return self
+
 
 ALL_OUTPUTS = ("csv", "parquet", "master", "query")
 
 
+def _write(rows: Callable[[], DataFrame], name: str, root: str, fmt: str = "parquet") -> WrittenOutput:
+    """Write one output, counting its rows on the way; a failure is reported, not raised."""
+    seen = Observation()
+    try:
+        counted = rows().observe(seen, F.count(F.lit(1)).alias("rows"))
+        (write_csv if fmt == "csv" else write_parquet)(counted, f"{root.rstrip('/')}/{name}")
+        return WrittenOutput(name, fmt, seen.get.get("rows", 0))
+    except Exception as exc:  # the other outputs still get their turn
+        return WrittenOutput(name, fmt, None, (str(exc) or type(exc).__name__).splitlines()[0])
+
+
 def publish_feed(
     raw: DataFrame,
     spec: DatasetSpec,
@@ -82,29 +110,34 @@ def publish_feed(
     master and query datasets are projections of it, so the numbering runs once and a raw line
     carries the same id in every output. With ``quarantine`` the rows the cleaning drops or
     damages are written beside them, as ``<feed>_quarantine``, in the same run.
+
+    Every output is tried, and the result says how each fared. If the cleaned dataset cannot be
+    written, the others come from the numbered rows themselves.
     """
     spark = raw.sparkSession
-    base = root.rstrip("/")
-    cleaned = clean(raw, spec, partitions=partitions)
-    write_parquet(cleaned, f"{base}/{spec.parquet_table}")
-    published = spark.read.parquet(f"{base}/{spec.parquet_table}")
+    chosen = {
+        "csv": (spec.cleaned_table, "csv", lambda rows: rows),
+        "master": (spec.master_table, "parquet", lambda rows: master_table(rows, spec)),
+        "query": (spec.query_table, "parquet", lambda rows: query_table(rows, spec)),
+    }
+    try:
+        cleaned = clean(raw, spec, partitions=partitions)
+    except Exception as exc:  # no output of this feed can be written
+        names = [(spec.parquet_table, "parquet"), *[chosen[o][:2] for o in outputs if o in chosen]]
+        error = (str(exc) or type(exc).__name__).splitlines()[0]
+        return FeedOutputs(spec, root, tuple(WrittenOutput(name, fmt, None, error) for name, fmt in names))
+    first = _write(lambda: cleaned, spec.parquet_table, root)
+    published = cleaned if first.error else spark.read.parquet(f"{root.rstrip('/')}/{spec.parquet_table}")
     # The other outputs are independent projections of the written dataset; their jobs are
     # submitted together so small outputs do not leave the cluster idle between them.
-    writes = {}
-    if "csv" in outputs:
-        writes["csv"] = lambda: write_csv(published, f"{base}/{spec.cleaned_table}")
-    if "master" in outputs:
-        writes["master"] = lambda: write_parquet(master_table(published, spec), f"{base}/{spec.master_table}")
-    if "query" in outputs:
-        writes["query"] = lambda: write_parquet(query_table(published, spec), f"{base}/{spec.query_table}")
+    writes = [
+        (lambda name=name, fmt=fmt, pick=pick: _write(lambda: pick(published), name, root, fmt))
+        for name, fmt, pick in [chosen[o] for o in outputs if o in chosen]
+    ]
     if quarantine:
         # Few rows from every input split: rebalance so they land in a handful of files.
-        writes["quarantine"] = lambda: write_parquet(
-            quarantined(raw, spec).hint("rebalance"), f"{base}/{spec.name}_quarantine"
-        )
-    run_concurrently(list(writes.values()))
-    rows = published.count()  # Parquet footers only
-    return FeedOutputs(spec, root, rows, ("parquet", *[w for w in writes if w != "quarantine"]))
+        writes.append(lambda: _write(lambda: quarantined(raw, spec).hint("rebalance"), f"{spec.name}_quarantine", root))
+    return FeedOutputs(spec, root, (first, *run_concurrently(writes)))
 
 
 def run_concurrently(actions):
@@ -123,17 +156,10 @@ def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partit
     Writes all eight outputs under ``root`` and returns one row per written output:
     output, format ('csv' or 'parquet') and row_count.
     """
-    report = []
-    feeds = list(raws.items())
     published = run_concurrently([
-        (lambda f=feed, r=raw: publish_feed(r, SPECS[f], root, partitions)) for feed, raw in feeds
+        (lambda f=feed, r=raw: publish_feed(r, SPECS[f], root, partitions)) for feed, raw in raws.items()
     ])
-    for out in published:
-        spec = out.spec
-        written = spark.read.option("header", True).option("multiLine", True).csv(out.path(spec.cleaned_table))
-        report.append((spec.cleaned_table, "csv", written.count()))
-        for dataset in (spec.parquet_table, spec.master_table, spec.query_table):
-            report.append((dataset, "parquet", spark.read.parquet(out.path(dataset)).count()))
+    report = [(out.name, out.format, out.rows) for feed in published for out in feed.checked().written]
     order = {name: i for i, name in enumerate(
         ["hitting_cleaned", "pitching_cleaned", "hitting", "pitching",
          "master_hitting", "master_pitching", "query_hitting", "query_pitching"])}
@@ -147,7 +173,7 @@ def transform(spark: SparkSession, raws: dict[str, DataFrame], root: str, partit
 def _published(spark: SparkSession, source_dir: str, spec: DatasetSpec, outputs, dataset: str) -> DataFrame:
     """Publish the chosen outputs of one feed into a fresh run folder; read one back."""
     root = new_run_folder(spark, spec.name)
-    out = publish_feed(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec, root, outputs=outputs)
+    out = publish_feed(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec, root, outputs=outputs).checked()
     return spark.read.parquet(out.path(dataset))
 
 

@@ -61,42 +61,57 @@ def _open_members(content: bytes, wanted) -> tuple[int, list[tuple[str, list[str
     return len(members), found
 
 
-def _member_reader(member: str, columns: Sequence[str], batch_rows: int):
-    """Build the per-partition function that turns archives into member rows."""
-    wanted = list(columns)
+def _unpack(members: dict[str, Sequence[str]], batch_rows: int):
+    """Build the per-partition function that turns archives into the rows of their members."""
 
     def read(batches):
         import pyarrow as pa
 
-        schema = pa.schema([(n, pa.string()) for n in ["archive", *wanted]])
+        names = ["archive", "member", "error", "cells"]
+
+        def rows(archive, member, error, cells):
+            columns = [pa.array([value] * len(cells), pa.string()) for value in (archive, member, error)]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(cells, pa.list_(pa.string()))], names=names)
+
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 try:
-                    _, members = _open_members(content.as_py(), {member})
-                except Exception:  # damaged, encrypted or not UTF-8: listed by member_inventory
+                    _, found = _open_members(content.as_py(), set(members))
+                except Exception as exc:  # damaged, encrypted or not UTF-8
+                    yield rows(path, None, f"{type(exc).__name__}: {exc}", [None])
                     continue
-                for _, header, rows in members:
-                    picks = [header.index(w) if w in header else None for w in wanted]
-                    for at in range(0, len(rows), batch_rows):
-                        part = rows[at : at + batch_rows]
-                        columns = [[path] * len(part)] + [
-                            [(f[j] or None) if j is not None and j < len(f) else None for f in part] for j in picks
-                        ]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], schema=schema)
+                for member, header, lines in found:
+                    picks = [header.index(c) if c in header else None for c in members[member]]
+                    for at in range(0, len(lines), batch_rows):
+                        part = lines[at : at + batch_rows]
+                        yield rows(path, member, None, [[(f[j] or None) if j is not None and j < len(f) else None for j in picks] for f in part])
 
     return read
 
 
-def extract_member(
-    archives: DataFrame, member: str, columns: Sequence[str], batch_rows: int = 20000
-) -> DataFrame:
+def unpack_members(archives: DataFrame, members: dict[str, Sequence[str]], batch_rows: int = 20000) -> DataFrame:
+    """Rows of several CSV members (name to columns) and unreadable archives, in one pass.
+
+    Columns: ``archive`` (its path), ``member``, ``error`` and ``cells``, the texts of the member's
+    columns in the given order. An archive that cannot be read is one row with only an error.
+    """
+    schema = "archive string, member string, error string, cells array<string>"
+    return archives.select("path", "content").mapInArrow(_unpack(members, batch_rows), schema)
+
+
+def member_rows(unpacked: DataFrame, member: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of one member: ``archive``, then its ``columns``."""
+    cells = [F.col("cells")[i].alias(c) for i, c in enumerate(columns)]
+    return unpacked.where(F.col("member") == member).select("archive", *cells)
+
+
+def extract_member(archives: DataFrame, member: str, columns: Sequence[str]) -> DataFrame:
     """Rows of one CSV member (by exact name) from every readable archive, all strings.
 
     Columns: ``archive`` (the archive path), then ``columns`` (header keys) in that order;
     a column missing from a member's header is NULL.
     """
-    schema = "archive string, " + ", ".join(f"`{c}` string" for c in columns)
-    return archives.select("path", "content").mapInArrow(_member_reader(member, columns, batch_rows), schema)
+    return member_rows(unpack_members(archives, {member: columns}), member, columns)
 
 
 def _inventory_reader(members: dict[str, Sequence[str]]):

@@ -13,8 +13,10 @@ created, as PostgreSQL folds unquoted identifiers, unless the caller asks to kee
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -59,38 +61,55 @@ class TableStore:
 
 @dataclass
 class ParquetStore(TableStore):
-    """Tables as Parquet folders under ``root`` (a shared-storage path)."""
+    """Tables as Parquet folders under ``root`` (a shared-storage path).
+
+    A replaced table is written to a new folder, which one small write then makes the current
+    one. Until then readers see the old rows, also if the replacement stops halfway. Old folders
+    stay, for readers that still use them.
+    """
 
     spark: SparkSession
     root: str
 
-    def _path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def _versions(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/_versions/{table}"
+
+    def _current(self, table: str) -> tuple[int, str]:
+        """The number and folder of the table's latest version; 0 for the folder it began as."""
+        fields = "version int, folder string"
+        try:
+            latest = self.spark.read.schema(fields).parquet(self._versions(table)).orderBy(F.desc("version")).first()
+        except AnalysisException:  # never replaced
+            latest = None
+        return (latest.version, f"{self.root.rstrip('/')}/{latest.folder}") if latest else (0, f"{self.root.rstrip('/')}/{table}")
 
     def exists(self, table: str) -> bool:
         try:
-            self.spark.read.parquet(self._path(table)).schema
+            self.read(table).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def ensure(self, table: str, schema: StructType, lower_case: bool = True) -> bool:
         if self.exists(table):
             return False
         empty = self.spark.createDataFrame([], lower_names(schema) if lower_case else schema)
-        empty.write.mode("ignore").parquet(self._path(table))
+        empty.write.mode("ignore").parquet(self._current(table)[1])
         return True
 
     def append(self, df: DataFrame, table: str) -> None:
         target = self.read(table).schema
-        conform_to(df, target).write.mode("append").parquet(self._path(table))
+        conform_to(df, target).write.mode("append").parquet(self._current(table)[1])
 
     def replace(self, df: DataFrame, table: str) -> None:
-        target = self.read(table).schema
-        conform_to(df, target).write.mode("overwrite").parquet(self._path(table))
+        version, _ = self._current(table)
+        folder = f"_versions/rows/{table}-{version + 1}-{uuid.uuid4().hex[:12]}"
+        conform_to(df, self.read(table).schema).write.parquet(f"{self.root.rstrip('/')}/{folder}")
+        record = self.spark.createDataFrame([(version + 1, folder)], "version int, folder string")
+        record.coalesce(1).write.mode("append").parquet(self._versions(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table))
+        return self.spark.read.parquet(self._current(table)[1])
 
 
 @dataclass
@@ -134,5 +153,10 @@ class JdbcStore(TableStore):
         opts["truncate"] = "true"  # empty the table instead of dropping its definition
         conform_to(df, target).write.mode("overwrite").jdbc(self.url, table, properties=opts)
 
+    def count(self, table: str) -> int:
+        """The database counts; no row travels."""
+        counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
+        return int(self.spark.read.jdbc(self.url, counted, properties=self._options()).first()[0])
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self._options())
