@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..baseball import RAW_TABLES
 from ..functions.names import player_key
-from ..session import read_table
+from ..operators.similar_text import within_two_edits
+from ..session import ensure_checkpoint_dir, read_table
 from .seasons import hitting_lines, pitching_lines
 
 c = F.col
@@ -186,3 +187,29 @@ def pitching_name_spellings_by_feed(spark: SparkSession, source_dir: str) -> Dat
 def approx_frequent_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Player keys holding more than one percent of all named raw rows."""
     return frequent_keys(raw_names(spark, source_dir))
+
+
+def misspellings(counts: DataFrame, times: int = 10) -> DataFrame:
+    """Names within two edits of one that has at least ``times`` as many rows, with the likeliest.
+
+    ``counts`` has player_key and rows. The suggestion is the nearest name, then the one with most
+    rows, then the first in byte order.
+    """
+    common = counts.where(c("rows") >= times)
+    pairs = within_two_edits(counts.select(c("player_key").alias("text")), common.select(c("player_key").alias("text")))
+    return (
+        pairs.join(counts.select(c("player_key").alias("left"), "rows"), "left")
+        .join(common.select(c("player_key").alias("right"), c("rows").alias("suggestion_rows")), "right")
+        .where(c("suggestion_rows") >= times * c("rows"))
+        .groupBy(c("left").alias("player_key"), "rows")
+        .agg(F.min(F.struct("distance", (-c("suggestion_rows")).alias("fewer"), "right")).alias("best"))
+        .select("player_key", "rows", c("best.right").alias("suggestion"), (-c("best.fewer")).alias("suggestion_rows"), "best.distance")
+    )
+
+
+def misspelt_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player names of both feeds that are probably misspellings of a much more frequent one."""
+    ensure_checkpoint_dir(spark)
+    names = raw_names(spark, source_dir).groupBy("spelling").count()
+    counts = names.groupBy(player_key(c("spelling")).alias("player_key")).agg(F.sum("count").alias("rows"))
+    return misspellings(counts.checkpoint(eager=True))
