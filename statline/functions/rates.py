@@ -65,7 +65,10 @@ def outs_from_innings_text(innings: Column) -> Column:
 
 
 def outs_from_innings_value(innings: Column) -> Column:
-    """Innings as a double in thirds notation (42.2 is 42 2/3) to outs: 3*whole + first decimal."""
+    """Innings as a double in thirds notation (42.2 is 42 2/3) to outs: 3*whole + first decimal.
+
+    NULL where the outs would not fit an int.
+    """
     whole = F.floor(innings)
     tenth = F.floor(F.round((innings - whole) * 10, 6))
-    return (3 * whole + tenth).cast("int")
+    return F.when(F.abs(innings) < 2**31 // 3, (3 * whole + tenth).cast("int"))

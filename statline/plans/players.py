@@ -52,7 +52,7 @@ def season_span(batting_lines: DataFrame, pitching_lines_df: DataFrame) -> DataF
     )
     return agg.select(
         "player_key", "first_season", "last_season", "seasons", "batting_seasons", "pitching_seasons",
-        (c("last_season") - c("first_season") + 1 - c("seasons")).cast("int").alias("gap_seasons"),
+        (c("last_season").cast("bigint") - c("first_season") + 1 - c("seasons")).try_cast("int").alias("gap_seasons"),
         ((c("batting_seasons") > 0) & (c("pitching_seasons") > 0)).alias("both_feeds"),
     )
 
