@@ -23,8 +23,8 @@ from statline.llm.columns import attach, texts
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Prediction for texts without a letter.
 UNKNOWN = "und"
-#: Longer words are scored in spans of this many bytes.
-SPAN = 48
+#: After so many bytes of a word its forward sums are scaled back to 1, so that none gets lost.
+RESCALED = 16
 #: Counts added to every piece, so that no word is impossible.
 SMOOTHING = 0.05
 #: Keeps forward sums near 1: about the inverse probability of one byte.
@@ -110,15 +110,9 @@ class Scorer:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language: the forward algorithm, all words at once."""
-        result = np.zeros((len(words), len(self.languages)))
-        raw, owner = [], []
-        for i, word in enumerate(words):
-            data = (" " + word).encode()
-            for at in range(0, len(data), SPAN):
-                raw.append(data[at : at + SPAN])
-                owner.append(i)
-        if not raw:
-            return result
+        if not words:
+            return np.zeros((0, len(self.languages)))
+        raw = [(" " + word).encode() for word in words]
         lengths = np.fromiter(map(len, raw), int, len(raw))
         starts = np.cumsum(lengths + 1) - lengths - 1
         data = np.frombuffer(SEPARATOR.join(raw), np.uint8)
@@ -128,6 +122,7 @@ class Scorer:
             pieces[-1][start] = piece
         forward = np.zeros((len(data) + 1, len(self.languages)))
         forward[starts] = 1.0
+        scale = np.zeros((len(raw), len(self.languages)))
         live = np.arange(len(raw))
         for step in range(1, int(lengths.max()) + 1):
             live = live[lengths[live] >= step]
@@ -138,9 +133,10 @@ class Scorer:
                 some = np.flatnonzero(piece >= 0)
                 total[some] += forward[end[some] - length] * self.pieces[piece[some]]
             forward[end] = total
-        spans = np.log(forward[starts + lengths]) - lengths[:, None] * np.log(BYTE_SCALE)
-        np.add.at(result, np.array(owner), spans)
-        return result
+            if step % RESCALED == 0:  # with everything that later pieces can reach back to
+                forward[end[:, None] - np.arange(min(step, len(pieces)))] /= total[:, None]
+                scale[live] += np.log(total)
+        return np.log(forward[starts + lengths]) + scale - lengths[:, None] * np.log(BYTE_SCALE)
 
     def _learn(self, words: set[str]) -> None:
         new = list(words.difference(self.row))

@@ -88,6 +88,24 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.allclose(np.exp(scorer.words(["then", "é"]))[:, 0], [total(b" then"), total(" é".encode())])
 
 
+def test_long_words_keep_their_probability():
+    """Words of hundreds of letters, also in scripts that no labelled text had."""
+    codec = bpe.encoder(VOCABULARY)
+    pieces = np.random.default_rng(1).random((codec.size, 2)) * 1e-12
+    scorer = language.Scorer(language.LanguageModel(VOCABULARY, ["xx", "yy"], pieces))
+    ids = {token: i for i, token in enumerate(codec.tokens)}
+    words = ["then" * 30, "ሰላም" * 170, "ꦗꦮ" * 250, "short"]
+    for word, got in zip(words, scorer.words(words)):
+        data = (" " + word).encode()
+        for column in (0, 1):
+            logs = [0.0]
+            for end in range(1, len(data) + 1):
+                ways = [logs[at] + np.log(pieces[ids[data[at:end]], column]) for at in range(max(0, end - 64), end) if data[at:end] in ids]
+                logs.append(np.logaddexp.reduce(ways))
+            assert np.isclose(got[column], logs[-1])
+    assert all(0 <= share <= 1 for share in scorer.predict(words)[1])
+
+
 def _repeats(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     places = collections.defaultdict(list)
