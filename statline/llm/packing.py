@@ -71,6 +71,12 @@ def token_pieces(
     return ids.select(*keys, F.inline(pieces))
 
 
+def count_pieces(df: DataFrame, capacity: int = 2048, text: str = "text") -> int:
+    """About how many pieces the documents give, taking four bytes for a token."""
+    pieces = F.coalesce(F.octet_length(text), F.lit(0)) / (4 * capacity)
+    return df.agg(F.sum(F.ceil(pieces + 1 / capacity))).first()[0] or 0
+
+
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Put each item, longest first, into the fullest bin that still has room for it."""
     bins: list[list[int]] = []
@@ -88,12 +94,34 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _best_step(source: int, size: np.ndarray, home: np.ndarray, fill: np.ndarray, capacity: int) -> tuple:
+    """The step that takes most from a bin: tokens gained, items given, the item taken back, the other bin."""
+    free = capacity - fill
+    free[(fill == 0) | (fill < fill[source])] = 0
+    free[source] = 0
+    own = np.flatnonzero(home == source).tolist()
+    # Offers of equal length are alike, so there are no more than the capacity.
+    offers = {int(size[i] + size[j]): (i, j) for n, i in enumerate(own) for j in own[n + 1 :]}
+    offers |= {int(size[i]): (i,) for i in own}
+    others = np.flatnonzero(free[home] > 0)
+    lengths, room = size[others], free[home[others]]
+    best = (0, None, None, None)
+    for total, give in offers.items():
+        if len(give) == 1 and total > best[0] and (fits := np.flatnonzero(free >= total)).size:
+            best = (total, give, None, int(fits[free[fits].argmin()]))
+        gain = np.where(total - lengths <= room, total - lengths, 0)
+        if len(others) and gain.max() > best[0]:
+            back = int(others[gain.argmax()])
+            best = (int(gain.max()), give, back, int(home[back]))
+    return best
+
+
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search: take from the emptiest bin whatever makes another bin fuller.
+    """Local search: take from the emptiest bin whatever makes a fuller bin fuller still.
 
     A step moves an item over, or exchanges one or two items of the emptiest bin for one
-    shorter item of another. Each step raises the sum of squared fills, so the search ends;
-    bins that run empty are dropped.
+    shorter item of another. When a bin has no such step left, the next emptiest gives, round after
+    round. Each step raises the sum of squared fills, so the search ends; empty bins are dropped.
     """
     size = np.array(lengths)
     fill = np.array([size[b].sum() for b in bins])
@@ -101,31 +129,20 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
     for i, b in enumerate(bins):
         home[b] = i
     least = -(-int(size.sum()) // capacity)
-    while (fill > 0).sum() > least:
-        source = int(np.where(fill > 0, fill, capacity + 1).argmin())
-        own = np.flatnonzero(home == source)
-        free = capacity - fill
-        free[source] = free[fill == 0] = 0
-        offers = [(int(size[i]), (int(i),)) for i in own]
-        offers += [(int(size[i] + size[j]), (int(i), int(j))) for n, i in enumerate(own[:64]) for j in own[n + 1 : 64]]
-        others = np.flatnonzero(free[home] > 0)
-        best = (0, None, None, None)
-        for total, give in dict(offers).items():
-            if len(give) == 1 and (fits := np.flatnonzero(free >= total)).size and total > best[0]:
-                best = (total, give, None, int(fits[free[fits].argmin()]))
-            gain = total - size[others]
-            gain[gain > free[home[others]]] = 0
-            if len(others) and gain.max() > best[0]:
-                back = int(others[gain.argmax()])
-                best = (int(gain.max()), give, back, int(home[back]))
-        gained, give, back, target = best
-        if not gained:
-            break
-        home[list(give)] = target
-        if back is not None:
-            home[back] = source
-        fill[target] += gained
-        fill[source] -= gained
+    improved = True
+    while improved:
+        improved = False
+        for source in np.argsort(fill, kind="stable").tolist():
+            while fill[source] and (fill > 0).sum() > least:
+                gained, give, back, target = _best_step(source, size, home, fill, capacity)
+                if not gained:
+                    break
+                home[list(give)] = target
+                if back is not None:
+                    home[back] = source
+                fill[target] += gained
+                fill[source] -= gained
+                improved = True
     order = np.argsort(home, kind="stable")
     return [b.tolist() for b in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(b)]
 

@@ -73,7 +73,7 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     documents = _table(spark, source_dir, "documents", "doc_id", "text")
     pieces = packing.token_pieces(documents, default_vocabulary()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, documents.count())
+    return packing.pack(pieces, packing.count_pieces(documents))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
