@@ -9,6 +9,7 @@ the coefficient, so most templates are ruled out before any comparison.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -47,6 +48,35 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
     ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+        option) any later version.""",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
@@ -54,6 +84,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         option) any later version.""",
     ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "CC0-1.0": (
+        "Released under CC0 1.0.",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights
+        to this software to the public domain worldwide. This software is distributed without any warranty.""",
+    ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -129,7 +168,9 @@ class Scanner:
                 continue
             for k, first in enumerate(hits):
                 seen, shared, best, after = set(), 0, (0.0, 0), first
-                for last in hits[k:]:
+                for last in (hits[i] for i in range(k, len(hits))):
+                    if last > first and pairs[last] == pairs[first]:
+                        break  # from here on, a run that begins later is shorter and has the same bigrams
                     seen.update(pairs[after : last + 1])
                     after, shared = last + 1, len(seen & template)
                     if self.threshold * (len(template) + len(seen)) > 2 * len(template):
@@ -142,11 +183,12 @@ class Scanner:
         """Matches in order of their start; of overlapping segments the most similar one counts."""
         proposed = [(best, start, end) for start, end, pairs in self.segments(text) if (best := self.best(pairs))]
         proposed += self.windows(text)
-        found: list[dict] = []
+        found: list[tuple[int, int, float, str]] = []  # in order, without overlaps
         for (score, name), start, end in sorted(proposed, key=lambda p: (-p[0][0], p[1] - p[2], p[1])):
-            if all(end <= m["start"] or m["end"] <= start for m in found):
-                found.append({"license": name, "dice": score, "start": start, "end": end})
-        return sorted(found, key=lambda m: m["start"])
+            at = bisect_left(found, (start,))
+            if (at == 0 or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+                found.insert(at, (start, end, score, name))
+        return [{"license": name, "dice": score, "start": start, "end": end} for start, end, score, name in found]
 
 
 def scan(df: DataFrame, text: str = "text", threshold: float = 0.7, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
