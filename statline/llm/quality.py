@@ -65,10 +65,14 @@ def histograms(text: str) -> np.ndarray:
     ]
 
 
-def learn_references(df: DataFrame, min_words: int = 60, text: str = "text", language: str = "lang") -> References:
+def learn_references(
+    df: DataFrame, min_words: int = 60, text: str = "text", language: str = "lang", min_documents: int = 10
+) -> References:
     """Average the histograms of all documents of each language that have ``min_words`` words.
 
-    Each document weighs the same. One row per language reaches the driver.
+    Each different text weighs the same. A language with fewer than ``min_documents`` of them gives
+    no reference, so that a few odd texts with a label of their own are not their own measure. One
+    row per language reaches the driver.
     """
 
     def start():
@@ -77,7 +81,7 @@ def learn_references(df: DataFrame, min_words: int = 60, text: str = "text", lan
 
         return compute
 
-    counted = attach(df.select(text, language).dropna(), "counts array<bigint>", start)
+    counted = attach(df.select(text, language).dropna(), "counts array<bigint>", start).withColumn("_print", F.xxhash64(text))
     shares = {}
     for first, size in ((0, CLASS_COUNT), (CLASS_COUNT, WORD_COUNT)):
         total = f"aggregate(slice(counts, {first + 1}, {size}), 0D, (s, x) -> s + x)"
@@ -86,10 +90,13 @@ def learn_references(df: DataFrame, min_words: int = 60, text: str = "text", lan
     words = f"aggregate(slice(counts, {CLASS_COUNT + 1}, {WORD_COUNT}), 0L, (s, x) -> s + x)"
     rows = (
         counted.where(F.expr(f"{words} >= {min_words}"))
+        .groupBy(language, "_print")
+        .agg(F.first("counts").alias("counts"))
         .groupBy(language)
-        .agg(*[column.alias(name) for name, column in shares.items()])
+        .agg(*[column.alias(name) for name, column in shares.items()], F.count("*").alias("_documents"))
+        .where(F.col("_documents") >= min_documents)
         .orderBy(language)
-        .drop(language)
+        .drop(language, "_documents")
         .collect()
     )
     table = np.array([list(row) for row in rows], float).reshape(len(rows), CLASS_COUNT + WORD_COUNT)

@@ -195,3 +195,32 @@ def test_page_blocks_on_held_out_pages(spark):
 def test_licenses(text, names):
     found = licenses.Scanner(licenses.TEMPLATES, 0.7).scan(text)
     assert [m["license"] for m in found] == names and all(0.7 <= m["dice"] <= 1 for m in found)
+
+
+def test_repeated_notices_and_licence_versions():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.7)
+    assert len(scanner.scan("all rights reserved " * 20_000)) == 20_000
+    for name, wordings in licenses.TEMPLATES.items():
+        for wording in wordings:
+            assert [m["license"] for m in scanner.scan(f"Some words come first.\n{wording}\nOthers follow.")] == [name]
+
+
+def test_packing_search_goes_on_beyond_the_emptiest_sequence():
+    rng = random.Random(1)
+    lengths = [rng.randint(600, 1100) for _ in range(4096)]
+    first = packing.best_fit(lengths, 2048)
+    bins = packing.empty_bins(first, lengths, 2048)
+    assert sorted(i for items in bins for i in items) == list(range(4096))
+    assert max(sum(lengths[i] for i in items) for items in bins) <= 2048
+    assert len(bins) <= len(first) - 25
+
+
+def test_odd_text_with_its_own_language_is_no_reference(spark):
+    words = "the of and to in a is that it for house river stone bread water green small walks".split()
+    rng = random.Random(3)
+    prose = [(" ".join(rng.choice(words) for _ in range(200)) + ".", "en") for _ in range(12)]
+    # Made up for the test: a text of symbols and digits that is labelled as a language of its own.
+    junk = " ".join(f"{rng.randrange(10**6)}#%{i}" for i in range(200))
+    df = spark.createDataFrame(prose + [(junk, "xx")] * 12, "text string, lang string")
+    verdicts = {row.lang: row.kept for row in quality.judge(df, quality.learn_references(df)).collect()}
+    assert verdicts == {"en": True, "xx": False}
