@@ -52,7 +52,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The token ids of all documents, placed in sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, default_vocabulary()), docs.count())
+    return packing.pack(packing.token_pieces(docs, default_vocabulary()), packing.count_pieces(docs))
 
 
 STAGES = [
