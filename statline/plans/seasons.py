@@ -195,6 +195,40 @@ def merge_delivery(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     return untouched.withColumn("change", F.lit("kept")).unionByName(merged).select(*HITTING_LINE_COLUMNS, "change")
 
 
+def withdraw_files(spark: SparkSession, path: str, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Take files delivered in error out of a hitting lines table; return the lines this changed.
+
+    ``rows`` are the curated rows of all deliveries and ``files`` lists the withdrawn source_file
+    values. A line whose current row came from one of them gets the latest row of the other files
+    ("restored") or goes ("removed"). Only seasons that hold such lines are rewritten.
+    """
+    values = [name for name in HITTING_LINE_COLUMNS if name not in HITTING_LINE_KEY]
+    line = F.struct(*HITTING_LINE_KEY).alias("line")  # as one value, NULL matches NULL
+    files = files.select("source_file").distinct()
+    table = spark.read.parquet(path).select(*HITTING_LINE_COLUMNS)
+    withdrawn = table.join(files, "source_file", "left_semi").select(line, F.col("source_file").alias("withdrawn_file"))
+    others = rows.join(files, "source_file", "left_anti").select("*", line).join(withdrawn, "line", "left_semi")
+    restored = latest_hitting_lines(others).select(line, *values, F.lit("restored").alias("outcome"))
+    changed = (
+        withdrawn.join(restored, "line", "left")
+        .select("line.*", F.coalesce("outcome", F.lit("removed")).alias("outcome"), "withdrawn_file", *values)
+        .checkpoint(eager=True)
+    )
+    seasons = changed.select("season").distinct()
+    kept = table.join(seasons, "season", "left_semi").join(files, "source_file", "left_anti")
+    merged = (
+        kept.select(*HITTING_LINE_COLUMNS)
+        .unionByName(changed.where("outcome = 'restored'").select(*HITTING_LINE_COLUMNS))
+        .checkpoint(eager=True)
+    )
+    writer = by_season(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("season").parquet(path)
+    # A season without any line left is not among the written ones.
+    for (season,) in seasons.join(merged, "season", "left_anti").collect():
+        merged.where("false").drop("season").write.mode("overwrite").parquet(f"{path}/season={season}")
+    return changed
+
+
 def line_versions(rows: DataFrame) -> DataFrame:
     """Every version of each hitting line with its period of validity.
 
