@@ -77,6 +77,20 @@ def test_nearest_neighbours_exact(spark):
             assert abs(got[(key, rank)][1] - d) < 1e-9
 
 
+def test_nearest_neighbours_of_equal_profiles_in_many_blocks(spark):
+    _, data = _points(spark, n=240)
+    data = np.concatenate([data, data[:40], np.repeat(data[:1], 60, axis=0)])
+    keys = [f"q{(i * 7) % len(data):04d}" for i in range(len(data))]
+    df = spark.createDataFrame([(key, *map(float, row)) for key, row in zip(keys, data)], ["player_key", *FEATURES])
+    found = nearest_neighbours(df, block_size=12)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan  # pairs are compared inside the tasks and never sorted as rows
+    got = {(r["player_key"], r["rank"]): r["neighbor_key"] for r in found.collect()}
+    dist = np.sqrt(((data[:, None, :] - data[None, :, :]) ** 2).sum(-1))
+    order = {key: sorted((dist[i, j], keys[j]) for j in range(len(keys)) if j != i)[:5] for i, key in enumerate(keys)}
+    assert got == {(key, rank): other for key, near in order.items() for rank, (_, other) in enumerate(near, start=1)}
+
+
 def test_kmeans_is_a_stable_partition(spark):
     df, data = _points(spark, n=240, seed=2)
     result = {r["player_key"]: (r["cluster"], r["distance"]) for r in kmeans_stable(df, k=8).collect()}
