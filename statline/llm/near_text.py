@@ -8,15 +8,14 @@ unrelated ones, and the rest are verified on their shingles.
 
 Equal sets are joined first and count as one. First each document is compared with the document
 it shares most blocks with, which joins families of near copies. Then documents still apart are
-compared with all others of their blocks. A block that many documents share, because it lies in
-a common passage, is split by the smallest shingles under several orders, again and again until
-its parts are small; similar documents stay together in some part.
+compared with all others of their blocks. A block that many documents share, because it lies in a common
+passage, is compared as matrices of sketches, in tasks of bounded size; no pair is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +32,10 @@ WORDS = 5
 #: blocks miss a pair once in 10^11; smaller sets use every shingle as a block and miss none.
 BLOCKS = 48
 SMALL_BAND = 6
-#: Up to so many comparisons for each document of a group are made as joined rows, up to so many as
-#: whole matrices of sketches in tasks of PART documents. Groups that need more are split first.
+#: Up to so many comparisons for each document of a group are made as joined rows, all others as
+#: matrices of sketches in tasks of PART by PART documents.
 JOINED = 8
-WHOLE = 1024
 PART = 8192
-#: A split deals each document into SPLITS parts, each by its smallest shingles under JOINT of the
-#: ORDERS. At the threshold two documents share each smallest shingle with a chance of 0.75, so they
-#: stay together in 4 * 0.42 parts on average: over all blocks, they are parted about once in 10^6.
-ORDERS = 64
-SPLITS = 4
-JOINT = 3
 SALTS = 16
 
 
@@ -54,9 +46,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_ODD = _mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
-
-
 def shingles(text: str) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes.
 
@@ -95,12 +84,6 @@ def _sketch(found: np.ndarray, band: int) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def _smallest(found: np.ndarray) -> bytes:
-    """The last 16 bits of the smallest shingle under each order."""
-    least = [(found[at : at + 4096, None] * _ODD).min(axis=0) for at in range(0, len(found), 4096)]
-    return np.min(least, axis=0).astype("<u2").tobytes()
-
-
 def _fold(sketches: np.ndarray, words: int) -> np.ndarray:
     """Sketches (one row each) of a smaller number of 64-bit words, as if they had been made so."""
     while sketches.shape[1] > words:
@@ -117,12 +100,12 @@ def _apart(a: bytes, b: bytes) -> int:
 
 
 def _describe(batch: pa.RecordBatch) -> list[pa.Array]:
-    sizes, prints, keys, smallest, sketches = [], [], [], [], []
+    sizes, prints, keys, sketches = [], [], [], []
     for text in texts(batch, "text"):
         found = shingles(text)
         sizes.append(len(found))
         if not len(found):
-            prints.append(b""), keys.append([]), smallest.append(b""), sketches.append(b"")
+            prints.append(b""), keys.append([]), sketches.append(b"")
             continue
         again = _mix(found + np.uint64(1))
         prints.append(np.array([np.bitwise_xor.reduce(again), again.sum()], np.uint64).tobytes())
@@ -131,13 +114,11 @@ def _describe(batch: pa.RecordBatch) -> list[pa.Array]:
         if 3 * len(found) < 4 * 2**band and band:  # partners may lie in the band below
             own.append(_block_keys(found, band - 1))
         keys.append(np.unique(np.concatenate(own)).view(np.int64))
-        smallest.append(_smallest(found))
         sketches.append(_sketch(found, band))
     return [
         pa.array(sizes, pa.int64()),
         pa.array(prints, pa.binary()),
         pa.array(keys, pa.list_(pa.int64())),
-        pa.array(smallest, pa.binary()),
         pa.array(sketches, pa.binary()),
     ]
 
@@ -196,12 +177,12 @@ def _match(percent: int):
     def match(table: pa.Table) -> pa.Table:
         """Pairs of different components in one part of a group that sizes and sketches allow.
 
-        Documents of other components than the group's main one are in all its parts, and meet
-        the documents that have their home in this one. Two documents that share several groups
-        are reported by the first of them only.
+        Guests are documents of other components than the group's main one. They meet the
+        documents that have their home in this part. Two documents that share several groups are
+        reported by the first of them only.
         """
         ids, size, component = (table.column(c).to_numpy() for c in ("id", "n_shingles", "component"))
-        home, other = (table.column(c).to_numpy(zero_copy_only=False) for c in ("home", "other"))
+        home, guest, other = (table.column(c).to_numpy(zero_copy_only=False) for c in ("home", "guest", "other"))
         sketches = table.column("sketch").to_pylist()
         lists = table.column("earlier").combine_chunks()
         begin, keys = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
@@ -212,8 +193,8 @@ def _match(percent: int):
         pairs = []
         for n, rows in stacked.items():
             for m, others in stacked.items():
-                left, right = rows[other[rows]], others[home[others]]
-                x, y = _fold(bits[n][other[rows]], min(n, m)), _fold(bits[m][home[others]], min(n, m))
+                left, right = rows[guest[rows]], others[home[others]]
+                x, y = _fold(bits[n][guest[rows]], min(n, m)), _fold(bits[m][home[others]], min(n, m))
                 step = max(1, 2**22 // max(1, y.size))
                 for at in range(0, len(left), step):
                     a = left[at : at + step, None]
@@ -233,65 +214,48 @@ def _match(percent: int):
 def _pairs_apart(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents of different components that share a key and may be similar.
 
-    ``members`` has key, id and component. Keys with too many comparisons are split for as long
-    as that saves some; what is left is compared whole, however large it is.
+    ``members`` has key, id and component. Every group is compared whole, however large it is.
     """
-
-    def part(number: int) -> F.Column:
-        order = [F.pmod(F.xxhash64("key", F.lit(number), F.lit(i)), F.lit(ORDERS)).cast("int") for i in range(JOINT)]
-        return F.xxhash64("key", F.lit(number), *[F.substring("smallest", 2 * at + 1, F.lit(2)) for at in order])
-
-    small, large, before = [], [], None
-    while True:
-        sizes = (
-            members.groupBy("key", "component")
-            .agg(F.count("*").alias("own"))
-            .groupBy("key")
-            .agg(F.max_by("component", "own").alias("main"), F.sum("own").alias("size"), F.sum(F.col("own") * F.col("own")).alias("joined"))
-            .where("size * size > joined")
-            .select("key", "main", "size", F.expr("(size * size - joined) / (2 * size)").alias("load"))
-        )
-        members = members.join(sizes, "key").withColumn("whole_block", F.lit(before is None)).checkpoint(eager=True)
-        small.append(members.where(F.col("load") <= JOINED))
-        crowded = members.where(F.col("load") > WHOLE)
-        comparisons = crowded.agg(F.sum("load")).first()[0]
-        if not comparisons or (before and comparisons > 0.9 * before):
-            large.append(members.where(F.col("load") > JOINED))
-            break
-        large.append(members.where((F.col("load") > JOINED) & (F.col("load") <= WHOLE)))
-        before = comparisons
-        members = crowded.join(described.select("id", "smallest"), "id").select(
-            "id", "component", F.explode(F.array(*[part(i) for i in range(SPLITS)])).alias("key")
-        )
+    sizes = (
+        members.groupBy("key", "component")
+        .agg(F.count("*").alias("own"))
+        .groupBy("key")
+        .agg(F.max_by("component", "own").alias("main"), F.max("own").alias("most"), F.sum("own").alias("size"), F.sum(F.col("own") * F.col("own")).alias("joined"))
+        .where("size * size > joined")
+        .select("key", "main", "size", F.expr("size - most").alias("others"), F.expr("(size * size - joined) / (2 * size)").alias("load"))
+    )
+    members = members.join(sizes, "key").checkpoint(eager=True)
+    group, crowds = members.where(F.col("load") <= JOINED), members.where(F.col("load") > JOINED)
     # Most members of a large group are often joined already: only the others meet all members.
-    pairs = [
+    pairs = (
         group.where("component <> main")
         .select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
         .join(group.select("key", "main", F.col("id").alias("b"), F.col("component").alias("of_b")), "key")
         .where("of_a <> of_b and (of_b = main or a < b)")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        for group in small
-    ]
-    parts = F.ceil(F.col("size") / PART).cast("int")
-    crowds = reduce(DataFrame.unionByName, large)
-    # A document has a bounded number of blocks; groups made by splitting are left out here.
-    blocks = crowds.where("whole_block").groupBy("id").agg(F.collect_list("key").alias("blocks"))
-    earlier = F.expr("if(whole_block, filter(blocks, block -> block < key), array())")
-    at_home = (
-        crowds.join(blocks, "id", "left")
-        .select("key", "id", "component", (F.col("component") != F.col("main")).alias("other"), parts.alias("parts"), earlier.alias("earlier"))
+    )
+    # A document has a bounded number of blocks.
+    blocks = crowds.groupBy("id").agg(F.collect_list("key").alias("blocks"))
+    parts, benches = (F.ceil(F.col(count) / PART).cast("int") for count in ("size", "others"))
+    placed = (
+        crowds.join(blocks, "id")
+        .select("key", "id", "component", (F.col("component") != F.col("main")).alias("other"), parts.alias("parts"), benches.alias("benches"), F.expr("filter(blocks, block -> block < key)").alias("earlier"))
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        .withColumn("seat", F.pmod(F.xxhash64("id", F.lit(1)), F.col("benches")).cast("int"))
     )
+    # Each part of a group meets each bench of guests in a task of its own.
+    at_home = placed.withColumn("bench", F.explode(F.sequence(F.lit(0), F.col("benches") - 1)))
     elsewhere = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("part"))
-    guests = at_home.where("other and parts > 1").withColumn("part", F.explode(elsewhere))
+    away = placed.where("other and parts > 1").withColumn("part", F.explode(elsewhere)).withColumn("bench", F.col("seat"))
     dealt = (
         at_home.withColumn("home", F.lit(True))
-        .unionByName(guests.withColumn("home", F.lit(False)))
-        .drop("parts")
+        .unionByName(away.withColumn("home", F.lit(False)))
+        .withColumn("guest", F.expr("other and bench = seat"))
+        .drop("parts", "benches", "seat")
         .join(described.select("id", "n_shingles", "sketch"), "id")
     )
-    matched = dealt.groupBy("key", "part").applyInArrow(_match(percent), "a bigint, b bigint")
-    return _possible(reduce(DataFrame.unionByName, pairs).distinct(), described, percent).unionByName(matched).distinct()
+    matched = dealt.groupBy("key", "part", "bench").applyInArrow(_match(percent), "a bigint, b bigint")
+    return _possible(pairs.distinct(), described, percent).unionByName(matched).distinct()
 
 
 def link_similar(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -308,7 +272,7 @@ def link_similar(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perc
     described = (
         attach(
             documents,
-            "n_shingles bigint, fingerprint binary, keys array<bigint>, smallest binary, sketch binary",
+            "n_shingles bigint, fingerprint binary, keys array<bigint>, sketch binary",
             lambda: _describe,
             rows=500,
         )

@@ -118,3 +118,28 @@ def test_crowded_groups_in_several_parts(spark, monkeypatch):
     want = _groups(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
     got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert 5 < len(set(want.values())) < 100 and {r.doc_id: r.component_id for r in got} == want
+
+
+def test_crowded_documents_meet_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Made-up texts that share a passage: each pair still meets, but no task gets the whole group."""
+    compare = near_text._match
+
+    def bounded(percent):
+        match = compare(percent)
+
+        def check(table):
+            if table.num_rows > 60:
+                raise ValueError(f"{table.num_rows} documents in one task")
+            return match(table)
+
+        return check
+
+    monkeypatch.setattr(near_text, "JOINED", 1)
+    monkeypatch.setattr(near_text, "PART", 16)
+    monkeypatch.setattr(near_text, "_match", bounded)
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    passage = [word() for _ in range(110)]
+    rows = [(i, " ".join(passage + [word() for _ in range(60)])) for i in range(150)]
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i, _ in rows}
