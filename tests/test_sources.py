@@ -125,6 +125,15 @@ def test_copies_to_add(spark):
     assert copies_to_add(run, table.unionByName(spark.createDataFrame(added, cols))).count() == 0
 
 
+def test_lines_to_add_are_found_without_moving_the_others(spark):
+    cols = "id int, player_name string, ab int, hits int"
+    table = spark.createDataFrame([(1, "A", 5, None), (2, "B", 0, 1)], cols)
+    run = spark.createDataFrame([(7, " A ", 5, None), (8, "A", None, 5), (9, "B", 0, 1)], cols)
+    added = copies_to_add(run, table)
+    assert [tuple(r) for r in added.collect()] == [(8, "A", None, 5)]
+    assert "SortMergeJoin" not in added._jdf.queryExecution().executedPlan().toString()
+
+
 def test_master_schema_has_the_published_names():
     assert [f.name for f in master_schema(HITTING).fields][:4] == ["id", "Player_name", "Position", "Games"]
 
