@@ -44,7 +44,8 @@ def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return cols
 
 
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Size of a range partition as stored. Compressed columns take 20 to 30 times that while they are sorted.
+TARGET_PARTITION_BYTES = 16 * 1024 * 1024
 MAX_PARTITIONS = 200_000
 _LITERAL_OFFSETS = 4096  # above this many partitions, offsets are joined instead of inlined
 
@@ -52,7 +53,7 @@ _LITERAL_OFFSETS = 4096  # above this many partitions, offsets are joined instea
 def range_partitions(df: DataFrame) -> int:
     """How many range partitions to sort ``df`` in.
 
-    About 256 MB each by the optimizer's size estimate of ``df`` (read from plan statistics,
+    About 16 MB each by the optimizer's size estimate of ``df`` (read from plan statistics,
     so nothing runs), and never fewer than the cluster's cores (default parallelism), so
     every core sorts a share and small inputs are not cut into hundreds of tiny tasks.
     """

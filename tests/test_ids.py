@@ -90,3 +90,11 @@ def test_joined_offsets_match_inlined_offsets(spark, monkeypatch):
     joined = sorted(map(tuple, ids.with_sequential_id(df, cols, partitions=6).collect()), key=lambda r: r[0])
     assert [r[0] for r in joined] == list(range(1, 501))
     assert sorted((r[1:] for r in joined), key=repr) == sorted((r[1:] for r in inlined), key=repr)
+
+
+def test_partitions_fit_a_task_while_sorted(spark, tmp_path):
+    from statline.operators.ids import range_partitions
+
+    path = str(tmp_path / "rows")
+    spark.range(12_000_000).select(F.xxhash64("id").alias("a")).write.parquet(path)  # nearly 100 MB
+    assert range_partitions(spark.read.parquet(path)) > spark.sparkContext.defaultParallelism
