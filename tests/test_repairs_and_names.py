@@ -137,3 +137,11 @@ def test_a_full_gap_is_an_error(spark):
     assert [tuple(r) for r in number_between(rows("b"), table, "name").collect()] == [(6, "b")]
     with pytest.raises(Exception, match="no ids left"):
         number_between(rows("b", "a"), table, "name").collect()
+
+
+def test_new_rows_are_joined_with_their_gaps_once(spark):
+    table = spark.createDataFrame([(10, "a"), (20, "c")], "id bigint, name string")
+    numbered = number_between(spark.createDataFrame([("b",), ("b",), ("d",)], "name string"), table, "name")
+    ids = [r.id for r in numbered.orderBy("id").collect()]
+    assert len(set(ids)) == 3 and 10 < ids[0] < ids[1] < 20 < ids[2]
+    assert numbered._jdf.queryExecution().analyzed().toString().count("Join ") <= 2  # rows, and gaps among themselves
