@@ -29,7 +29,11 @@ WORDS = regex.compile(
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
 CHUNK = re.compile(r" (?=\S)")
 #: Encoded chunks each worker remembers before it starts afresh (bounds memory, not work).
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Words proposed and tested together: enough to keep the arrays busy, few enough to keep them small.
+TOGETHER = 8_192
+#: Texts that are split into words at once.
+TEXTS = 250
 #: Bytes above which a word is merged with a queue instead of together with others.
 LONG_WORD = 64
 #: A byte that no UTF-8 text holds.
@@ -182,9 +186,10 @@ class BytePairEncoder:
         return result
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, all words proposed and tested together."""
-        if not words:
-            return []
+        """Ids of each word. Memory follows ``TOGETHER``, not the number of words."""
+        return [ids for at in range(0, len(words), TOGETHER) for ids in self._encode_together(words[at : at + TOGETHER])]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
         raw = [word.encode() for word in words]
         lengths = np.fromiter(map(len, raw), int, len(raw))
         starts = np.cumsum(lengths + 1) - lengths - 1
@@ -276,7 +281,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids")
         codec = encoder(vocabulary)
         return lambda batch: [pa.array(codec.encode(texts(batch, text)), pa.binary())]
 
-    return attach(df, f"`{ids}` binary", start)
+    return attach(df, f"`{ids}` binary", start, TEXTS)
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.bpe import SEPARATOR, BytePairEncoder, encoder
+from statline.llm.bpe import SEPARATOR, TEXTS, TOGETHER, BytePairEncoder, encoder
 from statline.llm.columns import attach, texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -31,8 +31,8 @@ SMOOTHING = 0.05
 BYTE_SCALE = 5.0
 #: Scored words each worker remembers before it starts afresh (bounds memory, not work).
 REMEMBERED = 500_000
-#: Distinct words counted before they are cut into pieces.
-COUNTED = 100_000
+#: Distinct words of all languages counted before they are cut into pieces.
+COUNTED = 200_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def learn(df: DataFrame, vocabulary: str, text: str = "text", language: str = "l
         for batch in batches:
             for value, name in zip(batch.column(0), batch.column(1).to_pylist()):
                 seen[name].update(_words(value.as_py()))
-                if len(seen[name]) > COUNTED:
+                if sum(map(len, seen.values())) > COUNTED:
                     cut()
         cut()
         for name, total in sums.items():
@@ -143,7 +143,9 @@ class Scorer:
         first, last = len(self.row), len(self.row) + len(new)
         if last > len(self.scores):
             self.scores = np.r_[self.scores, np.zeros((max(last - len(self.scores), len(self.scores)), len(self.languages)))]
-        self.scores[first:last] = self.words(new)
+        for at in range(0, len(new), TOGETHER):
+            some = new[at : at + TOGETHER]
+            self.scores[first + at : first + at + len(some)] = self.words(some)
         self.row.update(zip(new, range(first, last)))
 
     def predict(self, batch: list[str]) -> tuple[list[str], list[float]]:
@@ -182,4 +184,4 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
 
         return compute
 
-    return attach(df, "lang_pred string, score double", start)
+    return attach(df, "lang_pred string, score double", start, TEXTS)

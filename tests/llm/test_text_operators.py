@@ -44,6 +44,16 @@ def test_merging_words_one_by_one_or_together_agrees():
     assert codec.merge_words(words) == [np.array(codec.merge(w), "<u4").tobytes() for w in words]
 
 
+def test_many_new_words_are_matched_in_small_arrays(monkeypatch):
+    codec = bpe.encoder(VOCABULARY)
+    words = [f" made{i}up" for i in range(3 * bpe.TOGETHER)]
+    matches, sizes = codec.trie.matches, []
+    monkeypatch.setattr(codec.trie, "matches", lambda data: sizes.append(len(data)) or matches(data))
+    got = codec.encode_words(words)
+    assert max(sizes) < 20 * bpe.TOGETHER
+    assert got[:: bpe.TOGETHER] == [np.array(codec.merge(word.encode()), "<u4").tobytes() for word in words[:: bpe.TOGETHER]]
+
+
 def test_packing_places_every_token_once(spark):
     texts = ODD + ["word " * n for n in range(1, 400, 7)] + ["long text " * 3000]
     pieces = packing.token_pieces(_rows(spark, texts), VOCABULARY, capacity=256)
