@@ -22,6 +22,7 @@ from ..operators.cleaning import (
     resolve_columns,
     trim_headers,
 )
+from ..operators.whole_rows import row_hashes
 from ..session import read_table
 from ..spec import DatasetSpec, header_key
 
@@ -240,10 +241,11 @@ def delivery_summary(raw: DataFrame, spec: DatasetSpec, feed: str) -> DataFrame:
 def repeated_rows(raw: DataFrame, feed: str) -> DataFrame:
     """Per delivered file: groups of identical raw rows and the extra copies they hold.
 
-    Identical rows carry the same source_file, so grouping by every column (map-side
-    combined) and then by file counts both figures without comparing rows pairwise.
+    Identical rows carry the same source_file, so grouping by file and by hashes of all
+    columns (map-side combined) counts both figures without holding or moving whole rows.
     """
-    copies = raw.groupBy(*[raw_col(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("n"))
+    line = [value.alias(f"line_{i}") for i, value in enumerate(row_hashes([raw_col(c) for c in raw.columns]))]
+    copies = raw.select("source_file", *line).groupBy("source_file", "line_0", "line_1").agg(F.count(F.lit(1)).alias("n"))
     repeated = copies.where(F.col("n") > 1)
     return repeated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_groups"),
