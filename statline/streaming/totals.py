@@ -2,7 +2,7 @@
 
 Rows are cleaned as the batch transform does; rows equal in every column (arrival time and
 file included) count once, however late and in whatever order they arrive. No streaming state
-is kept: every micro-batch stores its rows beside the totals, by season and batch number, and
+is kept: every micro-batch stores its rows, repeats included, beside the totals, by season and batch number, and
 the totals of the seasons it touched are recomputed from the distinct stored rows. A batch that
 is repeated after a restart replaces its own rows, so each counts exactly once.
 """
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..baseball import HITTING
 from ..functions.parsing import parse_strict_int_text
 from ..operators.cleaning import clean_rows
+from ..operators.whole_rows import row_hashes
 
 TOTALS_COLUMNS = ("season", "lines", "at_bats", "hits", "home_runs")
 
@@ -27,7 +28,8 @@ def season_rows(raw: DataFrame) -> DataFrame:
 
 def season_totals(rows: DataFrame) -> DataFrame:
     """Totals per season over distinct rows."""
-    return rows.distinct().groupBy("season").agg(
+    line = [value.alias(f"line_{i}") for i, value in enumerate(row_hashes([F.col(f"`{name}`") for name in rows.columns]))]
+    return rows.select("season", "AB", "Hits", "Home_run", *line).distinct().groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("AB"), F.lit(0)).cast("bigint").alias("at_bats"),
         F.coalesce(F.sum("Hits"), F.lit(0)).cast("bigint").alias("hits"),
@@ -45,7 +47,7 @@ def _update_seasons(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = batch.distinct().withColumn("batch", F.lit(batch_id))
+        rows = batch.withColumn("batch", F.lit(batch_id))
         replace(rows.hint("rebalance", "season"), stored, "season", "batch")
         known = batch.sparkSession.read.schema(rows.schema).parquet(stored)
         touched = known.where(F.col("batch") == batch_id).select("season").distinct()

@@ -14,7 +14,7 @@ from statline.operators.components import connected_components, star_edges
 from statline.plans.models import FEATURES, kmeans_stable, nearest_neighbours
 from statline.session import read_table
 from statline.streaming.ingest import IngestPaths, ingest_available, raw_stream
-from statline.streaming.totals import read_totals, start_season_totals
+from statline.streaming.totals import read_totals, season_totals, start_season_totals
 
 
 def _union_find(nodes, edges):
@@ -139,3 +139,12 @@ def test_stream_season_totals_count_repeats_once(spark, sf0001, tmp_path):
         F.coalesce(F.sum("Home_run"), F.lit(0)),
     ).collect()
     assert got == {r[0]: tuple(r)[1:] for r in expected}
+
+
+def test_season_totals_shuffle_hashes_instead_of_rows(spark):
+    # Made-up rows; the first two are equal.
+    rows = [("a", 2001, 4, 2, 1), ("a", 2001, 4, 2, 1), ("b", 2001, 4, 2, 1), (None, 2001, None, 1, 0)]
+    totals = season_totals(spark.createDataFrame(rows, "Player_name string, season int, AB int, Hits int, Home_run int"))
+    assert [tuple(row) for row in totals.collect()] == [(2001, 3, 8, 5, 2)]
+    plan = totals._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("hashpartitioning" in line and "Player_name" in line for line in plan)
