@@ -2,9 +2,9 @@
 
 Rows are cleaned as the batch transform does; rows equal in every column (arrival time and
 file included) count once, however late and in whatever order they arrive. No streaming state
-is kept: every micro-batch stores its rows, repeats included, beside the totals, by season and batch number, and
-the totals of the seasons it touched are recomputed from the distinct stored rows. A batch that
-is repeated after a restart replaces its own rows, so each counts exactly once.
+is kept: every micro-batch stores its rows, repeats included, beside the totals, by season and
+batch number, and the totals of the seasons it touched are recomputed from the distinct stored
+rows. A batch that is repeated after a restart replaces its own rows, so each counts exactly once.
 """
 
 from __future__ import annotations
