@@ -9,6 +9,8 @@ Every pair found is then measured.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,25 +50,30 @@ def _sought_parts(text: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array(*sought)))
 
 
-def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(left, right, distance): different texts of the two tables, 1 or 2 edits apart.
+def _index(df: DataFrame, text: str, parts: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``df`` for each ``key`` of their text."""
+    none = F.array().cast("array<bigint>")
+    keys = F.concat(
+        F.when(F.length(text) <= SHORT, _deletions(F.col(text))).otherwise(none),
+        F.when(F.length(text) > SHORT - EDITS, parts(F.col(text))).otherwise(none),
+    )
+    return df.select("*", F.explode(keys).alias("key"))
+
+
+def pairs_within_two_edits(left: DataFrame, right: DataFrame, where: Column | None = None) -> DataFrame:
+    """Rows whose texts, ``left`` in one table and ``right`` in the other, are 1 or 2 edits apart.
 
-    Both tables have one column ``text`` without NULLs; repeated texts give repeated pairs.
+    Adds their ``distance``. All other columns are kept, and ``where`` may compare them. The texts are
+    never NULL. A pair comes once for each index entry that its texts share.
     """
+    met = _index(left, "left", _sought_parts).join(_index(right, "right", _own_parts), "key").drop("key")
+    wanted = met if where is None else met.where(where)
+    return wanted.withColumn("distance", F.levenshtein("left", "right", EDITS)).where("distance between 1 and 2")
 
-    def index(df: DataFrame, parts) -> DataFrame:
-        keys = F.concat(
-            F.when(F.length("text") <= SHORT, _deletions(F.col("text"))).otherwise(F.array().cast("array<bigint>")),
-            F.when(F.length("text") > SHORT - EDITS, parts(F.col("text"))).otherwise(F.array().cast("array<bigint>")),
-        )
-        return df.select("text", F.explode(keys).alias("key"))
-
-    return (
-        index(left, _sought_parts)
-        .withColumnRenamed("text", "left")
-        .join(index(right, _own_parts).withColumnRenamed("text", "right"), "key")
-        .select("left", "right")
-        .distinct()
-        .withColumn("distance", F.levenshtein("left", "right", EDITS))
-        .where("distance between 1 and 2")
-    )
+
+def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(left, right, distance): different texts of the two tables, 1 or 2 edits apart, each pair once.
+
+    Both tables have one column ``text`` without NULLs.
+    """
+    return pairs_within_two_edits(left.withColumnRenamed("text", "left"), right.withColumnRenamed("text", "right")).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..baseball import RAW_TABLES
 from ..functions.names import player_key
-from ..operators.similar_text import within_two_edits
+from ..operators.similar_text import pairs_within_two_edits
 from ..session import ensure_checkpoint_dir, read_table
 from .seasons import hitting_lines, pitching_lines
 
@@ -195,13 +195,14 @@ def misspellings(counts: DataFrame, times: int = 10) -> DataFrame:
     ``counts`` has player_key and rows. The suggestion is the nearest name, then the one with most
     rows, then the first in byte order.
     """
-    common = counts.where(c("rows") >= times)
-    pairs = within_two_edits(counts.select(c("player_key").alias("text")), common.select(c("player_key").alias("text")))
+    pairs = pairs_within_two_edits(
+        counts.select(c("player_key").alias("left"), "rows"),
+        counts.where(c("rows") >= times).select(c("player_key").alias("right"), c("rows").alias("suggestion_rows")),
+        where=c("suggestion_rows") >= times * c("rows"),
+    )
+    # The least of repeated pairs is the same, so they need not be made distinct first.
     return (
-        pairs.join(counts.select(c("player_key").alias("left"), "rows"), "left")
-        .join(common.select(c("player_key").alias("right"), c("rows").alias("suggestion_rows")), "right")
-        .where(c("suggestion_rows") >= times * c("rows"))
-        .groupBy(c("left").alias("player_key"), "rows")
+        pairs.groupBy(c("left").alias("player_key"), "rows")
         .agg(F.min(F.struct("distance", (-c("suggestion_rows")).alias("fewer"), "right")).alias("best"))
         .select("player_key", "rows", c("best.right").alias("suggestion"), (-c("best.fewer")).alias("suggestion_rows"), "best.distance")
     )

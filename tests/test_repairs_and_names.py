@@ -100,6 +100,14 @@ def test_pairs_within_two_edits_match_all_pairs(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_found_pairs_are_not_joined_with_their_counts_again(spark):
+    counts = spark.createDataFrame([("k marenquist", 50), ("k marenqist", 2)], "player_key string, rows bigint")
+    found = misspellings(counts)
+    assert [tuple(row) for row in found.collect()] == [("k marenqist", 2, "k marenquist", 50, 1)]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 1 and "Distinct" not in plan and "Deduplicate" not in plan
+
+
 def test_misspellings_match_all_pairs(spark, sf0001):
     from statline.functions.names import player_key
     from statline.plans.players import raw_names
