@@ -212,6 +212,15 @@ def cleaned_rows_numbered(spark: SparkSession, source_dir: str, spec: DatasetSpe
     return clean(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec)
 
 
+def master_rows_numbered(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> DataFrame:
+    """The master table of one feed, not written anywhere.
+
+    Only its own columns are numbered. Others could merely order rows that agree in all of these.
+    """
+    rows = project(clean_rows(read_table(spark, source_dir, RAW_TABLES[spec.name]), spec), spec.master_columns[1:])
+    return with_sequential_id(rows, rows.columns, spec.id_column, as_int=True)
+
+
 def transform_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both raw feeds to the eight file outputs in a fresh run folder; rows per output."""
     root = new_run_folder(spark, "transform")
@@ -255,6 +264,7 @@ __all__ = [
     "hitting_without_excluded",
     "master_hitting",
     "master_pitching",
+    "master_rows_numbered",
     "master_table",
     "numbered_batting_raw",
     "pitching_cleaned",

@@ -38,6 +38,9 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
 class TableStore:
     """Interface of a target table store."""
 
+    #: Whether rows read before a replacement stay readable, so that a table can be replaced from itself.
+    keeps_old_rows = False
+
     def exists(self, table: str) -> bool:
         raise NotImplementedError
 
@@ -70,6 +73,7 @@ class ParquetStore(TableStore):
 
     spark: SparkSession
     root: str
+    keeps_old_rows = True
 
     def _versions(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/_versions/{table}"
