@@ -65,15 +65,18 @@ def run_from_csv(
     Text with line breaks cannot be split, so each file is one task; it is parsed once, into
     Parquet, and numbered from there. A feed that cannot be read fails in all its outputs only.
     """
-    raws = {}
-    for feed, path in feeds.items():
+    raws = {feed: read_csv(spark, path, infer=False, multiLine=True) for feed, path in feeds.items()}
+
+    def stage(feed: str) -> None:
         staged = f"{root.rstrip('/')}/_staging/{feed}"
-        raws[feed] = read_csv(spark, path, infer=False, multiLine=True)
         try:
             raws[feed].write.mode("overwrite").parquet(staged)
             raws[feed] = spark.read.parquet(staged)
         except Exception as exc:  # its outputs fail, and say so, one by one
             log.error("feed %s cannot be staged: %s", feed, exc)
+
+    # Together, as the last large files of one feed leave most cores idle.
+    run_concurrently([lambda feed=feed: stage(feed) for feed in feeds])
     return publish_and_load(spark, raws, root, store, RunReport(), settings, fail_at_end)
 
 
